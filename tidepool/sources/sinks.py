@@ -71,3 +71,19 @@ def publish(
         write_batch_partitions(messages, path, batch_col, fmt=fmt)
     else:
         messages.write.mode("append").format(fmt).options(**opts).save(path)
+
+
+def append_cells(cells: DataFrame, path: str) -> None:
+    """Append cell versions to a stored cell table, partitioned by family. Nothing is deleted;
+    older versions stay and scans resolve the current one."""
+    (
+        cells.select("row_key", "family", "qualifier", "value", "version")
+        .write.mode("append")
+        .partitionBy("family")
+        .parquet(path)
+    )
+
+
+def read_cells(spark: SparkSession, path: str) -> DataFrame:
+    """A stored cell table written by `append_cells` (or any Parquet folder of cells)."""
+    return spark.read.parquet(path).select("row_key", "family", "qualifier", "value", "version")
