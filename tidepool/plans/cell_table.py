@@ -267,3 +267,10 @@ def roster_row_merge(spark: SparkSession, root: str) -> DataFrame:
 
 
 ROSTER_ROW_MERGE_SQL = _pivot_sql(_MERGED, key_text=False)
+
+
+def upsert_cells(spark: SparkSession, batch: DataFrame, table_path: str) -> DataFrame:
+    """Append a batch of cells to the stored table (older versions stay) and return the
+    current cells after the write. Writing the same batch again changes no current cell."""
+    append_cells(batch, table_path)
+    return cl.current_cells(read_cells(spark, table_path))
