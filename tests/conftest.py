@@ -30,6 +30,7 @@ def spark(tmp_path_factory):
         conf={
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "4g",
+            "spark.ui.showConsoleProgress": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

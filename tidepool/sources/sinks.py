@@ -27,8 +27,10 @@ def write_batch_partitions(
             if name != batch_col:
                 markers = markers.withColumn(name, F.lit(None).cast(dtype))
         out = df.unionByName(markers.select(*df.columns))
+    # One task per batch folder: each batch gets one file instead of one per upstream task.
     (
-        out.write.mode("overwrite")
+        out.repartition(batch_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(batch_col)
         .format(fmt)
@@ -87,3 +89,56 @@ def append_cells(cells: DataFrame, path: str) -> None:
 def read_cells(spark: SparkSession, path: str) -> DataFrame:
     """A stored cell table written by `append_cells` (or any Parquet folder of cells)."""
     return spark.read.parquet(path).select("row_key", "family", "qualifier", "value", "version")
+
+
+def write_version(
+    df: DataFrame,
+    path: str,
+    version: int,
+    batch_col: str = "batch_ms",
+    marker_col: str | None = None,
+    fmt: str = "parquet",
+) -> None:
+    """Write the rows of the batches in `df` as version `version` of those batches.
+
+    All rows go to the one folder `<path>/version=<version>`, which is overwritten as a whole, so
+    rewriting a version (a replayed trigger) is idempotent and a write costs one folder however
+    many batches it covers. Readers (`read_latest`) see, for each batch, only the rows of its
+    highest version: a new version of a batch replaces the batch's earlier output. Marker rows
+    (see `write_batch_partitions`) record batches whose new version has no rows.
+    """
+    out = df
+    if marker_col is not None:
+        markers = df.select(batch_col).distinct()
+        for name, dtype in df.dtypes:
+            if name != batch_col:
+                markers = markers.withColumn(name, F.lit(None).cast(dtype))
+        out = df.unionByName(markers.select(*df.columns))
+    out.write.mode("overwrite").format(fmt).save(f"{path}/version={version}")
+
+
+def read_latest(
+    spark: SparkSession,
+    path: str,
+    batch_col: str = "batch_ms",
+    marker_col: str | None = None,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Rows of each batch's highest version in a table written by `write_version`."""
+    rows = spark.read.format(fmt).load(path)
+    latest = rows.groupBy(batch_col).agg(F.max("version").alias("version"))
+    out = rows.join(latest, [batch_col, "version"], "left_semi").drop("version")
+    if marker_col is not None:
+        out = out.where(F.col(marker_col).isNotNull())
+    return out
+
+
+def next_version(spark: SparkSession, path: str) -> int:
+    """One more than the highest version written under `path` (0 for a new table)."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        top = spark.read.parquet(path).agg(F.max("version")).first()[0]
+    except AnalysisException:
+        return 0
+    return 0 if top is None else top + 1
