@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions import truncate_ms
-from tidepool.operators.ordered import OFFSET_BUCKET, previous_in_order
+from tidepool.operators.ordered import OFFSET_BUCKET, bucket_of, previous_in_order
 
 PARTITION_KEY = ["topic", "partition"]
 # Partition positions are one row per (group, topic, partition); below this many rows they are
@@ -39,12 +39,12 @@ def consumer_lag(records: DataFrame, commits: DataFrame, width: int = OFFSET_BUC
     """
     positions = group_positions(commits)
     offsets = records.select(*PARTITION_KEY, "offset").distinct().withColumn(
-        "_b", F.floor(F.col("offset") / F.lit(width)).cast("bigint")
+        "_b", bucket_of("offset", width)
     )
     hist = offsets.groupBy(*PARTITION_KEY, "_b").agg(
         F.count(F.lit(1)).alias("_n"), F.max("offset").alias("_hi")
     )
-    pos = positions.withColumn("_pb", F.floor(F.col("position") / F.lit(width)).cast("bigint"))
+    pos = positions.withColumn("_pb", bucket_of("position", width))
     later = (
         pos.join(hist, PARTITION_KEY)
         .where(F.col("_b") > F.col("_pb"))

@@ -18,8 +18,15 @@ from pyspark.sql import functions as F
 OFFSET_BUCKET = 1 << 16
 
 
+def bucket_of(c: Column | str, width: int) -> Column:
+    """floor(c / width), also for negative values; the division is of an exact multiple of
+    `width`, so the result is exact for |c| < 2^53."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.try_divide(col - F.pmod(col, F.lit(width).cast("bigint")), F.lit(width)).cast("bigint")
+
+
 def _bucket(order_col: str, width: int) -> Column:
-    return F.floor(F.col(order_col) / F.lit(width)).cast("bigint")
+    return bucket_of(order_col, width)
 
 
 def max_before(

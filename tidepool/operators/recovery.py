@@ -44,7 +44,9 @@ def rejected_rows(counts: DataFrame, failed: Column | None = None) -> DataFrame:
     """Failing count rows. With a predicate on `word`, Catalyst pushes that conjunct below the
     aggregation, so only the candidate word's tokens are shuffled."""
     failed = error_word_predicate() if failed is None else failed
-    return counts.where(is_failed(failed))
+    # A filter drops null predicate results, which is "not failed"; left unwrapped, the
+    # predicate's conjuncts stay visible to the optimizer.
+    return counts.where(failed)
 
 
 def saved_rows(counts: DataFrame, failed: Column | None = None) -> DataFrame:

@@ -142,8 +142,11 @@ BATCH_SLICE_SQL = (
 
 
 def _replayed(spark: SparkSession, root: str) -> DataFrame:
-    messages = _messages(spark, root)
-    return rec.failed_batch_replay(messages, rec.failed_batches(messages))
+    """Decoded messages of the failed batches. The semi-join runs on raw records, so only the
+    replayed records' keys and values are decoded."""
+    records = _records(spark, root)
+    failed = rec.failed_batches(msg.batched_messages(records))
+    return msg.message_key_value(rec.failed_batch_replay(msg.micro_batch_assign(records), failed))
 
 
 def failed_batch_replay(spark: SparkSession, root: str) -> DataFrame:
