@@ -47,13 +47,25 @@ def _merge(summary: pd.Series, counts: pd.Series, k: int) -> pd.Series:
     return merged
 
 
+# Words counted exactly before they are folded into the summary; bounds a task's extra memory.
+MERGE_EVERY_ROWS = 200_000
+
+
 def _summaries(k: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
         total = 0
+        pending: list[pd.Series] = []
+        pending_rows = 0
         for batch in batches:
             total += len(batch)
-            summary = _merge(summary, batch["word"].value_counts(dropna=False), k)
+            pending.append(batch["word"].value_counts(dropna=False))
+            pending_rows += len(batch)
+            if pending_rows >= MERGE_EVERY_ROWS:
+                summary = _merge(summary, pd.concat(pending).groupby(level=0).sum(), k)
+                pending, pending_rows = [], 0
+        if pending:
+            summary = _merge(summary, pd.concat(pending).groupby(level=0).sum(), k)
         out = pd.DataFrame({"word": summary.index.astype(object), "est": summary.values.astype("int64")})
         out["is_total"] = False
         yield pd.concat(
