@@ -15,7 +15,7 @@ from tidepool.operators import words as wd
 
 
 def java_split(text):
-    """Reference rule: String.split(" ") drops trailing empties; '' gives one empty word."""
+    """Expected rule: String.split(" ") drops trailing empties; '' gives one empty word."""
     if text is None:
         return []
     if text == "":
@@ -97,6 +97,7 @@ def test_previous_in_order(spark):
 
 
 def test_cells_round_trip_and_versions(spark):
+    # made-up upload lines for the test, with quoted commas, short, empty and null lines
     lines = [
         (1, "f", "2026-03-02 00:00:00", "3,Rongchen,M,26"),
         (2, "f", "2026-03-02 00:00:00", "4,Guanhua,M,27"),
