@@ -17,7 +17,7 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     shared work folder, which keeps plans short and survives lost executors.
     """
     links = saved(spark, links.filter("a != b").distinct(), "links")
-    roots = saved(spark, links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    roots = saved(spark, links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
                   .withColumn("root", F.col("node")), "roots")
     while not links.isEmpty():
         both = links.union(links.select("b", "a"))

@@ -13,7 +13,7 @@ from tidepool.llm import hashing
 from tidepool.llm.components import connected_components
 from tidepool.llm.rows import KEY, document_rows, saved, text_rows
 
-PARTNERS = 6
+PARTNERS = 2
 _LOWER = bytes(c + 32 if 0x41 <= c < 0x5B else c for c in range(256))
 
 
@@ -31,7 +31,7 @@ def _shingle_sets(texts: list[bytes], words: int) -> Iterator[np.ndarray]:
 
 def _sketches(documents: DataFrame, words: int, retained: int) -> DataFrame:
     """Per document its set's size and identity, and the `retained` smallest of its hashes."""
-    schema = "id long, text_key long, n_shingles long, set_id binary, sketch binary"
+    schema = "id long, text_key long, n_shingles long, set_id long, sketch binary"
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -39,15 +39,13 @@ def _sketches(documents: DataFrame, words: int, retained: int) -> DataFrame:
                 part = batch.slice(low, 1000)
                 sizes, identities, smallest = [], [], []
                 for hashes in _shingle_sets([t.encode() for t in part.column("text").to_pylist()], words):
-                    n = len(hashes)
-                    whole = hashing.prefix_sums(np.stack([hashes, hashing.mix(hashes)]).ravel())
-                    ids = hashing.range_hash(whole, np.array([0, n]), np.array([n, 2 * n]))
-                    sizes.append(n)
-                    identities.append(ids.tobytes() if n else None)
+                    whole = hashing.windows(hashes, max(len(hashes), 1)).view(np.int64)
+                    sizes.append(len(hashes))
+                    identities.append(int(whole[0]) if len(hashes) else None)
                     smallest.append(hashes[:retained].tobytes())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), part.column("text_key"), pa.array(sizes, pa.int64()),
-                     pa.array(identities, pa.binary()), pa.array(smallest, pa.binary())],
+                     pa.array(identities, pa.int64()), pa.array(smallest, pa.binary())],
                     names=["id", "text_key", "n_shingles", "set_id", "sketch"],
                 )
 
@@ -77,7 +75,7 @@ def _postings(classes: DataFrame, run: int) -> DataFrame:
                 names=["value", "set_id"],
             )
 
-    return classes.select("set_id", "sketch").mapInArrow(post, "value long, set_id binary")
+    return classes.select("set_id", "sketch").mapInArrow(post, "value long, set_id long")
 
 
 def _resemblance(a: np.ndarray, b: np.ndarray, retained: int | None = None) -> float:
@@ -86,22 +84,27 @@ def _resemblance(a: np.ndarray, b: np.ndarray, retained: int | None = None) -> f
     return float(np.mean(counts[:retained] == 2))
 
 
-def _candidates(classes: DataFrame, run: int, retained: int, least: float) -> DataFrame:
+def _lists(classes: DataFrame, run: int) -> DataFrame:
+    """The inverted lists that hold more than one set."""
+    postings = _postings(classes, run)
+    shared = postings.groupBy("value").agg(F.count("*").alias("n")).filter("n > 1").select("value")
+    return saved(classes.sparkSession, postings.join(shared, "value"), "lists")
+
+
+def _candidates(lists: DataFrame, order: list[str], classes: DataFrame, retained: int, least: float) -> DataFrame:
     """Pairs of sets that share a list and whose union sketch estimates at least `least`.
 
-    A list is not expanded into pairs. Each of its sets meets up to `PARTNERS` of them, drawn
-    anew per list, so near copies are compared with several times as many partners as they
-    share lists while the number of pairs stays in proportion to the postings.
+    A list is not expanded into pairs: its sets meet `PARTNERS` of them, the first in as many
+    random orders of the columns `order`. Sets of one `root` are connected already and skipped.
     """
-    postings = _postings(classes, run)
-    draws = [F.min_by("set_id", F.xxhash64("set_id", "value", F.lit(seed))) for seed in range(PARTNERS)]
-    pivots = (
-        postings.groupBy("value").agg(F.array_distinct(F.array(*draws)).alias("pivots"), F.count("*").alias("n"))
-        .filter("n > 1").select("value", F.explode("pivots").alias("pivot"))
+    drawn = [F.min_by(F.struct("set_id", "root"), F.xxhash64(*order, F.lit(seed))) for seed in range(PARTNERS)]
+    partners = lists.groupBy("value").agg(F.array_distinct(F.array(*drawn)).alias("partners")).select(
+        "value", F.explode("partners").alias("partner")
     )
     pairs = (
-        postings.join(pivots, "value").filter("set_id != pivot")
-        .select(F.least("set_id", "pivot").alias("a"), F.greatest("set_id", "pivot").alias("b")).distinct()
+        lists.join(partners, "value").filter(F.col("root") != F.col("partner.root"))
+        .select(F.least("set_id", "partner.set_id").alias("a"), F.greatest("set_id", "partner.set_id").alias("b"))
+        .distinct()
     )
     side = lambda name: classes.select(F.col("set_id").alias(name), F.col("sketch").alias(f"sketch_{name}"))
 
@@ -114,7 +117,7 @@ def _candidates(classes: DataFrame, run: int, retained: int, least: float) -> Da
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "sketch_a", "sketch_b").mapInArrow(
-        estimate, "a binary, b binary"
+        estimate, "a long, b long"
     )
 
 
@@ -137,7 +140,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
                 yield part.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(
-        confirm, "a binary, b binary"
+        confirm, "a long, b long"
     )
 
 
@@ -154,6 +157,9 @@ def near_duplicate_groups(
     Documents of equal sets form one class, and only classes are compared. Of each, the
     `retained` smallest hashes are kept. Runs of them head inverted lists that propose pairs,
     the sketch of the union drops those estimated below `least`, and the full sets decide.
+    The first pass compares all sets of a list with the same few partners, which joins large
+    groups at once; the second draws partners for each list anew and looks only for links
+    between sets that are still apart.
     """
     spark = documents.sparkSession
     sketches = saved(spark, _sketches(documents, words, retained), "sketches")
@@ -161,11 +167,20 @@ def near_duplicate_groups(
     classes = with_set.groupBy("set_id").agg(
         F.min("id").alias("first_id"), F.min_by("text_key", "id").alias("text_key"), F.first("sketch").alias("sketch")
     )
-    pairs = saved(spark, _candidates(classes.select("set_id", "sketch"), run, retained, least), "candidates")
-    named = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    heads = classes.join(named, "set_id").select("set_id", F.col("first_id").alias("id"), "text_key")
-    texts = text_rows(documents).dropDuplicates(KEY).join(heads, KEY).select("set_id", "text")
-    roots = connected_components(spark, _confirmed(pairs, texts, words, percent))
+    lists = _lists(classes, run)
+    named = lists.select("set_id").distinct()
+    texts = saved(spark, text_rows(documents).dropDuplicates(KEY).join(
+        classes.join(named, "set_id").select("set_id", F.col("first_id").alias("id"), "text_key"), KEY
+    ).select("set_id", "text"), "compared-texts")
+    roots, links = lists.select(F.col("set_id").alias("node"), F.col("set_id").alias("root")).distinct(), None
+    for order in (["set_id"], ["set_id", "value"]):
+        rooted = lists.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+            "value", "set_id", F.coalesce("root", "set_id").alias("root")
+        )
+        pairs = saved(spark, _candidates(rooted, order, classes, retained, least), "candidates")
+        confirmed = saved(spark, _confirmed(pairs, texts, words, percent), "confirmed")
+        links = confirmed if links is None else links.union(confirmed)
+        roots = connected_components(spark, links)
     members = classes.select("set_id", "first_id").join(
         roots.withColumnRenamed("node", "set_id"), "set_id", "left"
     ).select("set_id", "first_id", F.coalesce("root", "set_id").alias("root"))
