@@ -13,7 +13,6 @@ from tidepool.llm import hashing
 from tidepool.llm.components import connected_components
 from tidepool.llm.rows import KEY, document_rows, saved, text_rows
 
-PARTNERS = 2
 _LOWER = bytes(c + 32 if 0x41 <= c < 0x5B else c for c in range(256))
 
 
@@ -91,19 +90,21 @@ def _lists(classes: DataFrame, run: int) -> DataFrame:
     return saved(classes.sparkSession, postings.join(shared, "value"), "lists")
 
 
-def _candidates(lists: DataFrame, order: list[str], classes: DataFrame, retained: int, least: float) -> DataFrame:
+def _candidates(
+    lists: DataFrame, order: list[str], partners: int, classes: DataFrame, retained: int, least: float
+) -> DataFrame:
     """Pairs of sets that share a list and whose union sketch estimates at least `least`.
 
-    A list is not expanded into pairs: its sets meet `PARTNERS` of them, the first in as many
+    A list is not expanded into pairs: its sets meet `partners` of them, the first in as many
     random orders of the columns `order`. Sets of one `root` are connected already and skipped.
     """
-    drawn = [F.min_by(F.struct("set_id", "root"), F.xxhash64(*order, F.lit(seed))) for seed in range(PARTNERS)]
-    partners = lists.groupBy("value").agg(F.array_distinct(F.array(*drawn)).alias("partners")).select(
-        "value", F.explode("partners").alias("partner")
+    drawn = [F.min_by(F.struct("set_id", "root"), F.xxhash64(*order, F.lit(seed))) for seed in range(partners)]
+    chosen = lists.groupBy("value").agg(F.array_distinct(F.array(*drawn)).alias("chosen")).select(
+        "value", F.explode("chosen").alias("other")
     )
     pairs = (
-        lists.join(partners, "value").filter(F.col("root") != F.col("partner.root"))
-        .select(F.least("set_id", "partner.set_id").alias("a"), F.greatest("set_id", "partner.set_id").alias("b"))
+        lists.join(chosen, "value").filter(F.col("root") != F.col("other.root"))
+        .select(F.least("set_id", "other.set_id").alias("one"), F.greatest("set_id", "other.set_id").alias("other"))
         .distinct()
     )
     side = lambda name: classes.select(F.col("set_id").alias(name), F.col("sketch").alias(f"sketch_{name}"))
@@ -112,13 +113,13 @@ def _candidates(lists: DataFrame, order: list[str], classes: DataFrame, retained
         for batch in batches:
             near = [
                 _resemblance(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), retained) >= least
-                for a, b in zip(batch.column("sketch_a").to_pylist(), batch.column("sketch_b").to_pylist())
+                for a, b in zip(batch.column("sketch_one").to_pylist(), batch.column("sketch_other").to_pylist())
             ]
-            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+            yield batch.select(["one", "other"]).filter(pa.array(near, pa.bool_())).rename_columns(["a", "b"])
 
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "sketch_a", "sketch_b").mapInArrow(
-        estimate, "a long, b long"
-    )
+    return pairs.join(side("one"), "one").join(side("other"), "other").select(
+        "one", "other", "sketch_one", "sketch_other"
+    ).mapInArrow(estimate, "a long, b long")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -145,7 +146,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
 
 
 def near_duplicate_groups(
-    documents: DataFrame, words: int = 5, percent: int = 80, retained: int = 64, run: int = 3, least: float = 0.5
+    documents: DataFrame, words: int = 5, percent: int = 80, retained: int = 64, run: int = 3, least: float = 0.6
 ) -> DataFrame:
     """Group documents linked by shingle sets with 100 * intersection >= `percent` * union.
 
@@ -173,11 +174,11 @@ def near_duplicate_groups(
         classes.join(named, "set_id").select("set_id", F.col("first_id").alias("id"), "text_key"), KEY
     ).select("set_id", "text"), "compared-texts")
     roots, links = lists.select(F.col("set_id").alias("node"), F.col("set_id").alias("root")).distinct(), None
-    for order in (["set_id"], ["set_id", "value"]):
+    for order, partners in ((["set_id"], 2), (["set_id", "value"], 1)):
         rooted = lists.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
             "value", "set_id", F.coalesce("root", "set_id").alias("root")
         )
-        pairs = saved(spark, _candidates(rooted, order, classes, retained, least), "candidates")
+        pairs = saved(spark, _candidates(rooted, order, partners, classes, retained, least), "candidates")
         confirmed = saved(spark, _confirmed(pairs, texts, words, percent), "confirmed")
         links = confirmed if links is None else links.union(confirmed)
         roots = connected_components(spark, links)
