@@ -7,11 +7,18 @@ from pyspark.sql import functions as F
 
 from tidepool.llm.rows import BLANKS, KEY, LOWER, UPPER, bind, document_rows, text_rows
 
+LINE = ["line_hash", "line_check"]
+
 
 def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
+def _ascii_lower(text: Column) -> Column:
+    """A-Z in lower case and nothing else; texts of ASCII alone take the faster built-in."""
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
+
+
 def drop_shared_lines(documents: DataFrame, min_chars: int = 10, min_documents: int = 2) -> DataFrame:
     """Drop lines found in `min_documents` or more documents, except in the smallest id holding them.
 
@@ -20,7 +27,7 @@ def drop_shared_lines(documents: DataFrame, min_chars: int = 10, min_documents:
     A null or empty text is one empty line. Repeated rows count as one document and lose the
     same lines; a null id counts as one document that comes first.
 
-    Only 16-byte line hashes are shuffled to count documents. They are reduced to one row per
+    Only line hashes of 96 bits are shuffled to count documents. They are reduced to one row per
     document first, so a line that most documents share is summed before its rows meet.
     """
     lines = (
@@ -28,18 +35,19 @@ def drop_shared_lines(documents: DataFrame, min_chars: int = 10, min_documents:
         .select(*KEY, F.posexplode(_lines(F.col("text"))).alias("position", "line"))
         .withColumn("line", F.trim("line", F.lit(BLANKS)))
         .filter(F.length("line") >= min_chars)
-        .select(*KEY, "position", F.unhex(F.md5(F.translate("line", UPPER, LOWER))).alias("line_hash"))
+        .withColumn("line", _ascii_lower(F.col("line")))
+        .select(*KEY, "position", F.xxhash64("line").alias("line_hash"), F.hash("line").alias("line_check"))
     )
     shared = (
-        lines.select("line_hash", "id")
+        lines.select(*LINE, "id")
         .distinct()
-        .groupBy("line_hash")
+        .groupBy(*LINE)
         .agg(F.count("*").alias("n_documents"), F.min("id").alias("first_id"))
         .filter(F.col("n_documents") >= min_documents)
-        .select("line_hash", "first_id")
+        .select(*LINE, "first_id")
     )
     dropped = (
-        lines.join(shared, "line_hash")
+        lines.join(shared, LINE)
         .filter(F.col("id") != F.col("first_id"))
         .groupBy(*KEY)
         .agg(F.collect_set("position").alias("dropped"))

@@ -174,7 +174,7 @@ def near_duplicate_groups(
         classes.join(named, "set_id").select("set_id", F.col("first_id").alias("id"), "text_key"), KEY
     ).select("set_id", "text"), "compared-texts")
     roots, links = lists.select(F.col("set_id").alias("node"), F.col("set_id").alias("root")).distinct(), None
-    for order, partners in ((["set_id"], 2), (["set_id", "value"], 2)):
+    for order, partners in ((["set_id"], 1), (["set_id", "value"], 2)):
         rooted = lists.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
             "value", "set_id", F.coalesce("root", "set_id").alias("root")
         )

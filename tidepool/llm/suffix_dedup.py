@@ -59,46 +59,48 @@ def _split(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(split, _SEGMENTS)
 
 
-def _dense(*keys: np.ndarray) -> np.ndarray:
-    """Ranks of the key tuples in sorted order, equal tuples sharing a rank."""
-    order = np.lexsort(keys[::-1])
-    new = np.zeros(len(order), dtype=bool)
-    for key in keys:
-        new[1:] |= key[order[1:]] != key[order[:-1]]
-    ranks = np.empty(len(order), dtype=np.int64)
-    ranks[order] = np.cumsum(new)
-    return ranks
-
-
-def _cover_ranks(packed: np.ndarray, periods: int) -> np.ndarray:
-    """For every position in the cover, the rank of its next `periods` * PERIOD bytes."""
-    samples = np.flatnonzero(np.isin(np.arange(len(packed)) % PERIOD, COVER))
+def _refined(ranks: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Ranks after sorting by the old ranks (24 bits) and then by `keys` (40 bits)."""
+    return np.unique((ranks << 40) | keys, return_inverse=True)[1]
+
+
+def _cover_ranks(packed: np.ndarray, used: np.ndarray, periods: int) -> np.ndarray:
+    """For every position in the cover and in `used` texts, the rank of its next `periods` * PERIOD bytes."""
+    at = np.flatnonzero(used)
+    samples = at[np.isin(np.arange(PERIOD), COVER)[at % PERIOD]]
     slot = np.full(len(packed) + periods * PERIOD, len(samples) - 1)
     slot[samples] = np.arange(len(samples))
-    last = len(packed) - 1
-    names = _dense(*(packed[np.minimum(samples + i, last)] for i in (0, 8, 16, PERIOD - 8)))
+    names = np.zeros(len(samples), dtype=np.int64)
+    for depth in _steps(0, PERIOD):
+        names = _refined(names, packed[np.minimum(samples + depth, len(packed) - 1)])
     ranks, reach, step = np.zeros(len(samples), dtype=np.int64), 0, 1
     while True:
         if periods & step:
-            ranks = _dense(ranks, names[slot[samples + reach * PERIOD]])
+            ranks = _refined(ranks, names[slot[samples + reach * PERIOD]])
             reach += step
         if reach == periods:
             break
-        names = _dense(names, names[slot[np.minimum(samples + step * PERIOD, len(slot) - 1)]])
+        names = _refined(names, names[slot[np.minimum(samples + step * PERIOD, len(slot) - 1)]])
         step *= 2
     by_position = np.zeros(len(packed), dtype=np.int64)
     by_position[samples] = ranks
     return by_position
 
 
+def _steps(begin: int, end: int) -> list[int]:
+    """Offsets at which five-byte keys cover the bytes from `begin` to `end`."""
+    return [*range(begin, end - 5, 5), end - 5]
+
+
 def repeated_suffixes(segments: list[bytes], buckets: np.ndarray, anchor_at: np.ndarray, length: int) -> list[np.ndarray]:
     """Starts in each segment whose first `length` bytes also start elsewhere in the same bucket.
 
-    The suffixes of a block of buckets are sorted by their first and last bytes; ties that last
-    are resolved by the precomputed ranks of the next position in the difference cover. The
-    texts are laid out with their anchors on multiples of the period, so suffixes that agree
-    stand at the same residue and reach the cover after the same number of bytes. Memory follows the block, not the length
-    of the ties.
+    The suffixes of a block of buckets are sorted by bucket and distance to the anchor, then by
+    their last and first bytes, five at a time; those alone in their place are done. Ties that
+    last are resolved by the precomputed ranks of the next position in the difference cover.
+    The texts are laid out with their anchors on multiples of the period, so suffixes that tie
+    reach the cover after the same number of bytes. Memory follows the block, which may have
+    up to 16 million bytes, not the length of the ties.
     """
     sizes = np.array([len(s) for s in segments])
     begins = np.zeros(len(segments), dtype=np.int64)
@@ -109,29 +111,32 @@ def repeated_suffixes(segments: list[bytes], buckets: np.ndarray, anchor_at: np.
         layout += [bytes(gap), segment]
         end += gap + len(segment)
     text = np.frombuffer(b"".join([*layout, bytes(8)]), dtype=np.uint8)
-    packed = np.ndarray(len(text) - 7, dtype=">u8", buffer=text, strides=(1,)).astype(np.uint64)
+    packed = (np.ndarray(len(text) - 7, dtype=">u8", buffer=text, strides=(1,)).astype(np.uint64) >> np.uint64(24)).view(np.int64)
     counts = sizes - length + 1
     owner = np.repeat(np.arange(len(segments)), counts)
     offset = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     start = begins[owner] + offset
-    group = buckets[owner]
 
     periods = (length - PERIOD) // PERIOD
     to_cover = np.array([min((c - r) % PERIOD for c in COVER) for r in range(PERIOD)])
-    ends = [*range(periods * PERIOD, length - 8, 8), length - 8]
+    group = _refined(np.unique(buckets, return_inverse=True)[1][owner], anchor_at[owner] - offset)
     active = np.arange(len(start))
-    for depth in [0, length - 8, 8, 16, PERIOD - 8, *ends[:-1], None]:
-        if not len(active):
-            break
+    for depth in [length - 5, *_steps(0, PERIOD), *_steps(periods * PERIOD, length)[:-1], None]:
         at = start[active]
         if depth is None:
-            key = _cover_ranks(packed, periods)[at + to_cover[at % PERIOD]] * PERIOD + at % PERIOD
+            if not len(at):
+                break
+            change = np.zeros(len(packed) + 8, dtype=np.int64)
+            tied_texts = np.unique(owner[active])
+            change[begins[tied_texts]] += 1
+            change[begins[tied_texts] + sizes[tied_texts]] -= 1
+            used = np.cumsum(change)[: len(packed)] > 0
+            keys = _cover_ranks(packed, used, periods)[at + to_cover[at % PERIOD]]
         else:
-            key = packed[at + depth]
-        group = _dense(group, key)
+            keys = packed[at + depth]
+        group = _refined(group, keys)
         tied = np.bincount(group)[group] > 1
         active, group = active[tied], group[tied]
-    active.sort()
     return np.split(offset[active], np.searchsorted(owner[active], np.arange(1, len(segments))))
 
 
