@@ -16,8 +16,9 @@ from tidepool.llm.rows import KEY, document_rows, text_rows
 
 # Cells in each of the two rows of the count-min sketch; the merged sketch has one bit a cell.
 CELLS = 1 << 28
-_BLOCK, _GROUP = 16, 22  # cells are sent as 16-bit offsets in blocks, and merged 64 blocks at a time
-_BATCH = 2_000_000  # windows a task gathers before it sends what it has
+_GROUP = 22  # touched cells are sent and merged in groups of 2**22
+# Windows a task gathers before it sends what it has: for the sketch, and with their places.
+_SKETCHED, _PLACED = 2_000_000, 700_000
 _SLOT = np.dtype(
     [("h", "<u8"), ("g", "<u4"), ("start", "<u4"), ("id", "<i8"), ("text_key", "<i8"), ("bucket", "<i4")]
 )
@@ -41,6 +42,19 @@ def _cells(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return hashes >> np.uint64(36), hashes & np.uint64(CELLS - 1)
 
 
+def _gaps(cells: np.ndarray) -> bytes:
+    """Sorted numbers as the gaps between them, one byte each; 255 means that the gap goes on."""
+    gaps = np.diff(cells, prepend=0)
+    data = np.full(len(cells) + int((gaps // 255).sum()), 255, dtype=np.uint8)
+    data[np.cumsum(gaps // 255 + 1) - 1] = gaps % 255
+    return data.tobytes()
+
+
+def _from_gaps(data: bytes) -> np.ndarray:
+    gaps = np.frombuffer(data, dtype=np.uint8)
+    return np.cumsum(gaps, dtype=np.int64)[gaps != 255]
+
+
 def _repeat_sketch(texts: DataFrame, window: int) -> np.ndarray:
     """The merged count-min sketch, as one bit per cell: do at least two windows fall into it?
 
@@ -56,40 +70,36 @@ def _repeat_sketch(texts: DataFrame, window: int) -> np.ndarray:
             for row, cells in enumerate(map(np.sort, _cells(np.concatenate(pending)))):
                 kept = np.ones(len(cells), dtype=bool)
                 kept[2:] = cells[2:] != cells[:-2]
-                cells = cells[kept]
-                edges = np.searchsorted(cells, np.arange(0, CELLS + 1, 1 << _BLOCK, dtype=np.uint64))
+                cells = cells[kept].astype(np.int64)
+                edges = np.searchsorted(cells, np.arange(0, CELLS + 1, 1 << _GROUP))
                 filled = np.flatnonzero(np.diff(edges))
-                offsets = (cells & np.uint64((1 << _BLOCK) - 1)).astype("<u2")
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array((filled >> (_GROUP - _BLOCK)) + row * (CELLS >> _GROUP), pa.int32()),
-                        pa.array(filled & ((1 << (_GROUP - _BLOCK)) - 1), pa.int32()),
-                        pa.array([offsets[edges[b] : edges[b + 1]].tobytes() for b in filled], pa.binary()),
+                        pa.array(filled + row * (CELLS >> _GROUP), pa.int32()),
+                        pa.array([_gaps(cells[edges[i] : edges[i + 1]] - (i << _GROUP)) for i in filled], pa.binary()),
                     ],
-                    names=["part", "block", "offsets"],
+                    names=["part", "gaps"],
                 )
             pending.clear()
 
         for batch in batches:
             for hashes, *_ in _windows(batch, window):
                 pending.append(hashes)
-                if sum(map(len, pending)) >= _BATCH:
+                if sum(map(len, pending)) >= _SKETCHED:
                     yield from sketch()
         if pending:
             yield from sketch()
 
     def merge(part: pa.Table) -> pa.Table:
-        repeated = np.zeros(1 << _GROUP, dtype=bool)
-        block = np.array(part.column("block"))
-        offsets = part.column("offsets").to_pylist()
-        for b in np.unique(block):
-            cells = np.frombuffer(b"".join(offsets[i] for i in np.flatnonzero(block == b)), dtype="<u2")
-            counts = np.bincount(cells, minlength=1 << _BLOCK)
-            repeated[b << _BLOCK : (b + 1) << _BLOCK] = counts > 1
+        counts = np.zeros(1 << _GROUP, dtype=np.uint8)
+        for gaps in part.column("gaps"):
+            cells, times = np.unique(_from_gaps(gaps.as_py()), return_counts=True)
+            counts[cells] = np.minimum(counts[cells] + times, 2)
+        repeated = counts > 1
         return pa.table({"part": [part.column("part")[0].as_py()], "bits": [np.packbits(repeated).tobytes()]},
                         schema=pa.schema([("part", pa.int32()), ("bits", pa.binary())]))
 
-    merged = texts.select("text").mapInArrow(count, "part int, block int, offsets binary").groupBy("part").applyInArrow(
+    merged = texts.select("text").mapInArrow(count, "part int, gaps binary").groupBy("part").applyInArrow(
         merge, "part int, bits binary"
     )
     size = 1 << (_GROUP - 3)
@@ -137,6 +147,9 @@ def _by_bucket(slots: np.ndarray) -> pa.RecordBatch:
     """One row per bucket with its windows, field after field in document order, which compresses well."""
     slots = slots[np.lexsort((slots["start"], slots["id"], slots["bucket"]))]
     edges = np.append(np.flatnonzero(np.diff(slots["bucket"], prepend=-1)), len(slots))
+    heads = slots["start"][edges[:-1]]
+    slots["start"] = np.diff(slots["start"], prepend=np.uint32(0))  # small numbers inside a document
+    slots["start"][edges[:-1]] = heads
     parts = [slots[a:b] for a, b in zip(edges[:-1], edges[1:])]
     return pa.RecordBatch.from_arrays(
         [
@@ -153,6 +166,7 @@ def _from_bucket(data: bytes) -> np.ndarray:
     for name in _SLOT.names:
         slots[name] = np.frombuffer(data, dtype=_SLOT[name], count=len(slots), offset=offset)
         offset += len(slots) * _SLOT[name].itemsize
+    slots["start"] = np.cumsum(slots["start"], dtype=np.uint32)
     return slots
 
 
@@ -190,7 +204,7 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
                 inside = hashing.sliding_min(hashing.windows(words, inner), window - inner + 1)
                 slots["bucket"] = hashing.mix(inside[at[kept]]) % np.uint64(buckets)
                 pending.append(slots)
-                if sum(map(len, pending)) >= _BATCH:
+                if sum(map(len, pending)) >= _PLACED:
                     yield from settle()
         if pending:
             yield from settle()
