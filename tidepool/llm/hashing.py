@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 _U64 = np.uint64
 _VALUES = np.random.default_rng(20260302).integers(1, 2**63, 256, dtype=np.uint64) * _U64(2) + _U64(1)
@@ -102,3 +103,10 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     forward = np.minimum.accumulate(blocks, axis=1).ravel()
     backward = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
     return np.minimum(backward[: len(values) - width + 1], forward[width - 1 : len(values)])
+
+
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in short batches, so that few texts at a time exist as Python objects."""
+    for batch in batches:
+        for low in range(0, batch.num_rows, rows):
+            yield batch.slice(low, rows)

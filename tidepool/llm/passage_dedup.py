@@ -82,7 +82,7 @@ def _repeat_sketch(texts: DataFrame, window: int) -> np.ndarray:
                 )
             pending.clear()
 
-        for batch in batches:
+        for batch in hashing.slices(batches):
             for hashes, *_ in _windows(batch, window):
                 pending.append(hashes)
                 if sum(map(len, pending)) >= _SKETCHED:
@@ -193,7 +193,7 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
             if len(first):
                 yield _by_bucket(first)
 
-        for batch in batches:
+        for batch in hashing.slices(batches):
             ids, keys = np.array(batch.column("id")), np.array(batch.column("text_key"))
             for hashes, row, start, words, at in _windows(batch, window):
                 kept = np.flatnonzero(_maybe_repeated(hashes, bits.value))
@@ -237,7 +237,7 @@ def drop_repeated_passages(documents: DataFrame, window: int = 20) -> DataFrame:
     text_at = documents.columns.index("text")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in hashing.slices(batches):
             counts, removed, kept = [], [], []
             texts = pc.struct_field(batch.column("document"), [text_at])
             for text, starts in zip(texts, batch.column("starts")):

@@ -40,7 +40,7 @@ def _segments(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
 
 def _split(texts: DataFrame, length: int) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in hashing.slices(batches):
             rows, columns = [], []
             for row, text in enumerate(batch.column("text")):
                 data = np.frombuffer(text.as_py().encode(), dtype=np.uint8)
@@ -158,7 +158,7 @@ def _crowded_buckets(pieces: DataFrame, length: int) -> DataFrame:
     """The same for buckets too full for one task: suffixes are grouped one by one, by 128-bit hashes."""
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in hashing.slices(batches):
             for anchor, name, text in zip(*(batch.column(c).to_pylist() for c in (*_IDENTITY, "data"))):
                 data = np.frombuffer(text, dtype=np.uint8)
                 at = np.arange(len(data) - length + 1)
@@ -224,7 +224,7 @@ def drop_repeated_strings(documents: DataFrame, length: int = 400, crowd: int =
     text_at = documents.columns.index("text")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in hashing.slices(batches):
             results = []
             for text, found in zip(pc.struct_field(batch.column("document"), [text_at]), batch.column("found")):
                 data = np.frombuffer((text.as_py() or "").encode(), dtype=np.uint8)
