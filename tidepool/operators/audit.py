@@ -67,9 +67,9 @@ def quarantine_reason(key: str = "key", value: str = "value") -> Column:
 
 
 def split_quarantine(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(quarantined with reason, passed unchanged) over distinct records."""
-    tagged = dedup_records(records).withColumn("reason", quarantine_reason())
-    quarantined = tagged.where(F.col("reason").isNotNull()).select(
+    """(distinct quarantined records with reason, all other records unchanged)."""
+    tagged = records.withColumn("reason", quarantine_reason())
+    quarantined = dedup_records(tagged.where(F.col("reason").isNotNull())).select(
         *RECORD_ID, "reason", "key", "value"
     )
     passed = tagged.where(F.col("reason").isNull()).drop("reason")

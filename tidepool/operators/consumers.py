@@ -9,9 +9,6 @@ from tidepool.functions import truncate_ms
 from tidepool.operators.ordered import OFFSET_BUCKET, bucket_of, previous_in_order
 
 PARTITION_KEY = ["topic", "partition"]
-# Partition positions are one row per (group, topic, partition); below this many rows they are
-# broadcast to the record scan, above it the join shuffles.
-BROADCAST_MAX_ROWS = 1_000_000
 
 
 def group_positions(commits: DataFrame) -> DataFrame:
@@ -131,11 +128,8 @@ def records_to_resume(records: DataFrame, commits: DataFrame, group_id: str) ->
         .where((F.col("position") >= F.col("first")) & (F.col("position") <= F.col("last") + F.lit(1)))
         .select(*PARTITION_KEY, "position")
     )
-    # valid has at most one row per committed partition of the group, so the commit-only count
-    # of `pos` bounds it without scanning the log twice.
-    small = pos.count() <= BROADCAST_MAX_ROWS
     return (
-        records.join(F.broadcast(valid) if small else valid, PARTITION_KEY)
+        records.join(valid, PARTITION_KEY)
         .where(F.col("offset") >= F.col("position"))
         .select("topic", "partition", "offset", "timestamp", "key", "value")
     )

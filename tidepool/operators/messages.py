@@ -43,8 +43,16 @@ def batched_messages(records: DataFrame, interval_ms: int = TOPIC_BATCH_MS) -> D
     return micro_batch_assign(message_key_value(records), interval_ms=interval_ms)
 
 
-def batch_slice(messages: DataFrame, lo_ms: int, hi_ms: int) -> DataFrame:
-    """Messages of the batches with lo <= batch_ms <= hi (both ends inclusive)."""
+def batch_slice(messages: DataFrame, lo_ms: int, hi_ms: int, interval_ms: int = TOPIC_BATCH_MS) -> DataFrame:
+    """Messages of the batches with lo <= batch_ms <= hi (both ends inclusive).
+
+    The same range of record times is stated as well, since that filter reaches the scan.
+    """
+    if "timestamp" in messages.columns:
+        at = F.col("timestamp")
+        messages = messages.where(
+            (at >= F.timestamp_millis(F.lit(lo_ms - interval_ms))) & (at < F.timestamp_millis(F.lit(hi_ms)))
+        )
     return messages.where(F.col("batch_ms").between(F.lit(lo_ms), F.lit(hi_ms)))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.operators.words import batch_word_count, word_counts_with_groups
+from tidepool.operators.words import batch_word_count
 
 # Default failure rule of the word-count job: a batch with 3 or more 'error' tokens fails.
 ERROR_WORD = "error"
@@ -30,13 +30,12 @@ def is_failed(failed: Column) -> Column:
 def batch_error_count(messages: DataFrame, failed: Column | None = None) -> DataFrame:
     """(batch_ms, errors): failing count rows per batch, 0 for a batch with records but none failing.
 
-    Counts and batch list come from one aggregation (see `word_counts_with_groups`); the second
-    aggregation runs over count rows only.
+    The failing rows come from a count whose filter on the word is applied before the shuffle,
+    and join the distinct batches, so other words never leave their task.
     """
-    failed = error_word_predicate() if failed is None else failed
-    counts = word_counts_with_groups(messages)
-    return counts.groupBy("batch_ms").agg(
-        F.count_if(F.col("word").isNotNull() & is_failed(failed)).cast("bigint").alias("errors")
+    errors = rejected_rows(batch_word_count(messages), failed).groupBy("batch_ms").agg(F.count("*").alias("errors"))
+    return messages.select("batch_ms").distinct().join(errors, "batch_ms", "left").select(
+        "batch_ms", F.coalesce("errors", F.lit(0)).cast("bigint").alias("errors")
     )
 
 

@@ -2,15 +2,13 @@
 
 Distinct counts use Spark's HyperLogLog++ aggregate and quantiles its Greenwald-Khanna based
 `percentile_approx`; both are partial aggregates merged across tasks. Heavy hitters use
-mergeable Misra-Gries summaries: each task keeps at most `k` counters, the per-task summaries
-are summed by a grouped aggregate, and every estimate undercounts by at most N / (k + 1).
+its frequent-items summary, which tracks a fixed number of words per task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +16,8 @@ from pyspark.sql import functions as F
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Counters per task of the heavy-hitter summary: error at most N / 4001 = 0.00025 N.
-HEAVY_HITTER_COUNTERS = 4_000
+# Words the heavy-hitter summary of a task tracks.
+HEAVY_HITTER_COUNTERS = 20_000
 
 
 def approx_distinct(c: Column | str, rsd: float = DISTINCT_RSD) -> Column:
@@ -37,59 +35,16 @@ def approx_quantiles(
     )
 
 
-def _merge(summary: pd.Series, counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries merge: add counters, then, above `k` counters, subtract the (k+1)-th largest
-    count from all and keep the positive ones."""
-    merged = summary.add(counts, fill_value=0)
-    if len(merged) > k:
-        cut = merged.nlargest(k + 1).iloc[-1]
-        merged = merged[merged > cut] - cut
-    return merged
-
-
-# Words counted exactly before they are folded into the summary; bounds a task's extra memory.
-MERGE_EVERY_ROWS = 200_000
-
-
-def _summaries(k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        total = 0
-        pending: list[pd.Series] = []
-        pending_rows = 0
-        for batch in batches:
-            total += len(batch)
-            pending.append(batch["word"].value_counts(dropna=False))
-            pending_rows += len(batch)
-            if pending_rows >= MERGE_EVERY_ROWS:
-                summary = _merge(summary, pd.concat(pending).groupby(level=0).sum(), k)
-                pending, pending_rows = [], 0
-        if pending:
-            summary = _merge(summary, pd.concat(pending).groupby(level=0).sum(), k)
-        out = pd.DataFrame({"word": summary.index.astype(object), "est": summary.values.astype("int64")})
-        out["is_total"] = False
-        yield pd.concat(
-            [out, pd.DataFrame({"word": [None], "est": [total], "is_total": [True]})], ignore_index=True
-        )
-
-    return run
-
-
-def heavy_hitters(
-    words: DataFrame,
-    report_share: float,
-    k: int = HEAVY_HITTER_COUNTERS,
-) -> DataFrame:
+def heavy_hitters(words: DataFrame, report_share: float, tracked: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
     """(word, est_cnt) for words whose estimate reaches `report_share` of all tokens.
 
-    One pass: every task summarises its words in at most `k` counters (Arrow batches in, a
-    vectorised merge per batch) plus its token total; a grouped sum merges the summaries.
+    One pass: the built-in frequent-items summary of at most `tracked` words per task and the
+    number of tokens come from the same aggregation.
     """
-    summaries = words.select("word").mapInPandas(
-        _summaries(k), "word string, est long, is_total boolean"
+    most = min(int(2 / report_share) + 1, tracked)
+    found = words.agg(
+        F.expr(f"approx_top_k(word, {most}, {tracked})").alias("top"), F.count("*").alias("total")
     )
-    merged = summaries.groupBy("is_total", "word").agg(F.sum("est").alias("est_cnt"))
-    total = merged.where(F.col("is_total")).agg(F.sum("est_cnt")).scalar()
-    return merged.where(
-        ~F.col("is_total") & (F.col("est_cnt") >= total * F.lit(report_share))
-    ).select("word", F.col("est_cnt").cast("bigint").alias("est_cnt"))
+    return found.select("total", F.explode("top").alias("entry")).where(
+        F.col("entry.count") >= F.col("total") * F.lit(report_share)
+    ).select(F.col("entry.item").alias("word"), F.col("entry.count").cast("bigint").alias("est_cnt"))

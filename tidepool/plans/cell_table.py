@@ -17,7 +17,7 @@ from tidepool.operators import cells as cl
 from tidepool.plans.sqltext import utf8_text
 from tidepool.session import new_run_dir
 from tidepool.sources import read_table
-from tidepool.sources.sinks import append_cells, read_cells
+from tidepool.sources.sinks import append_cells, read_cells, stored
 
 # Version time of the as-of read: 2026-03-02 00:00 UTC.
 AS_OF_VERSION = 1772409600000
@@ -74,9 +74,9 @@ DELIMITED_INGEST_SQL = _ACCEPTED
 
 
 def delimited_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Uploaded lines that cannot be loaded, with the reason."""
+    """Uploaded lines that cannot be loaded, with the reason, as written to their quarantine table."""
     _, rejected = cl.delimited_ingest(_roster(spark, root))
-    return rejected.select("record_id", "source_file", "line", "reason")
+    return stored(rejected.select("record_id", "source_file", "line", "reason"), new_run_dir(spark, "line-rejects"))
 
 
 DELIMITED_REJECTS_SQL = f"SELECT record_id, source_file, line, reason FROM ({_PARSED}) WHERE reason IS NOT NULL"
@@ -184,8 +184,8 @@ def export_report(report: DataFrame, out_dir: str) -> int:
     the number of rows; returns that number."""
     report.orderBy("row_key").select("line").write.mode("overwrite").text(f"{out_dir}/lines")
     spark = report.sparkSession
-    written = spark.read.text(f"{out_dir}/lines")
-    count_df = written.agg(F.count(F.lit(1)).alias("rows"))
+    # Counted from the report: a name may hold a line break, so text lines can be more than rows.
+    count_df = report.agg(F.count(F.lit(1)).alias("rows"))
     count_df.write.mode("overwrite").json(f"{out_dir}/row_count")
     return spark.read.json(f"{out_dir}/row_count").first()["rows"]
 

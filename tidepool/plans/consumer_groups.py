@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import consumers as cg
+from tidepool.session import new_run_dir
 from tidepool.sources import read_table
 
 # Consumer group restarted by the resume job.
@@ -67,8 +68,9 @@ COMMIT_ANOMALIES_SQL = (
 
 
 def topic_resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
-    """Records each partition still has to deliver to the restarted group."""
-    return cg.records_to_resume(*_both(spark, root), RESUME_GROUP)
+    """Records each partition still has to deliver to the restarted group; its new positions are
+    committed once they are written."""
+    return resume_and_commit(spark, root, new_run_dir(spark, "resumed"), new_run_dir(spark, "commits"))
 
 
 TOPIC_RESUME_AFTER_STOP_SQL = (
@@ -88,7 +90,7 @@ def resume_and_commit(
     records, commits = _both(spark, root)
     pending = cg.records_to_resume(records, commits, group_id)
     pending.write.mode("overwrite").parquet(out_dir)
-    written = spark.read.parquet(out_dir)
+    written = spark.read.schema(pending.schema).parquet(out_dir)
     new_commits = written.groupBy("topic", "partition").agg(
         (F.max("offset") + F.lit(1)).alias("committed_offset")
     ).select(

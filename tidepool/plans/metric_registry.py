@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.operators import metrics as mt
+from tidepool.session import new_run_dir
 from tidepool.sources import read_table
 
 # Range read: metric name and the half-open batch range 10:00 to 11:00 UTC on 2026-03-02.
@@ -24,8 +25,11 @@ def registered(spark: SparkSession, root: str) -> DataFrame:
 
 
 def metric_register(spark: SparkSession, root: str) -> DataFrame:
-    """The first registration of every (batch_ms, name); unnamed metrics are 'default'."""
-    return registered(spark, root)
+    """The first registration of every (batch_ms, name), as written to the metrics table;
+    unnamed metrics are 'default'."""
+    metrics, path = registered(spark, root), new_run_dir(spark, "metrics")
+    write_metrics(metrics, path)
+    return spark.read.schema(metrics.schema).parquet(path).select(*metrics.columns)
 
 
 METRIC_REGISTER_SQL = _REGISTERED

@@ -13,7 +13,9 @@ from tidepool.operators import messages as msg
 from tidepool.operators import recovery as rec
 from tidepool.operators import words as wd
 from tidepool.plans.sqltext import COUNTS, FAILED, MESSAGES, utf8_text, words
+from tidepool.session import new_run_dir
 from tidepool.sources import read_table
+from tidepool.sources.sinks import stored
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
@@ -124,7 +126,7 @@ OFFSET_GAPS_SQL = (
 def message_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Distinct records with a null, undecodable or blank body or an undecodable key, with the reason."""
     quarantined, _ = audit.split_quarantine(_records(spark, root))
-    return quarantined
+    return stored(quarantined, new_run_dir(spark, "message-quarantine"))
 
 
 MESSAGE_QUARANTINE_SQL = (

@@ -180,9 +180,12 @@ def guarded_save(spark: SparkSession, root: str, out_dir: str | None = None) ->
     folder in the work root by default)."""
     from tidepool.sources.sinks import write_batch_partitions
 
-    counts = wd.batch_word_count(_messages(spark, root))
+    messages = _messages(spark, root)
+    counts = wd.batch_word_count(messages)
     out_dir = out_dir or new_run_dir(spark, "guarded-save")
-    write_batch_partitions(rec.saved_rows(counts), f"{out_dir}/saved", "batch_ms", marker_col="word")
+    write_batch_partitions(
+        rec.saved_rows(counts), f"{out_dir}/saved", "batch_ms", marker_col="word", batches=messages.select("batch_ms")
+    )
     return rec.rejected_rows(counts)
 
 
@@ -201,7 +204,7 @@ def dead_letter_sink(spark: SparkSession, root: str, out_dir: str | None = None)
     replayed = _replayed(spark, root)
     outgoing = rec.dead_letters(replayed, ERROR_TOPIC, keep=("batch_ms",))
     write_batch_partitions(outgoing, out_dir, "batch_ms")
-    return read_batch_partitions(spark, out_dir).select("topic", "key", "value")
+    return read_batch_partitions(spark, out_dir, schema=outgoing.schema).select("topic", "key", "value")
 
 
 DEAD_LETTER_SINK_SQL = (

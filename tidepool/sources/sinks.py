@@ -6,30 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _with_markers(df: DataFrame, batch_col: str, batches: DataFrame | None) -> DataFrame:
+    """Add a row with null values for each of the `batches`, by default those that have rows."""
+    markers = (df if batches is None else batches).select(batch_col).distinct()
+    for name, dtype in df.dtypes:
+        if name != batch_col:
+            markers = markers.withColumn(name, F.lit(None).cast(dtype))
+    return df.unionByName(markers.select(*df.columns))
+
+
 def write_batch_partitions(
     df: DataFrame,
     path: str,
     batch_col: str = "batch_ms",
     marker_col: str | None = None,
     fmt: str = "parquet",
+    batches: DataFrame | None = None,
 ) -> None:
     """Write `df` partitioned by `batch_col`, replacing exactly the batches present.
 
     Dynamic partition overwrite leaves a batch's old folder alone when the new data has no row
-    for it. With `marker_col`, one marker row per batch (that column null) is written as well,
-    so a batch whose rows were all filtered out still replaces its earlier output; readers
+    for it. With `marker_col`, one marker row (that column null) is written as well for each of
+    `batches`, the batches of the input, so one whose rows were all filtered out still replaces
+    its earlier output; readers
     drop rows whose marker column is null (see `read_batch_partitions`).
     """
-    out = df
-    if marker_col is not None:
-        markers = df.select(batch_col).distinct()
-        for name, dtype in df.dtypes:
-            if name != batch_col:
-                markers = markers.withColumn(name, F.lit(None).cast(dtype))
-        out = df.unionByName(markers.select(*df.columns))
-    # One task per batch folder: each batch gets one file instead of one per upstream task.
+    out = df if marker_col is None else _with_markers(df, batch_col, batches)
+    # Rows of a batch come together in few files; adaptive execution splits large batches.
     (
-        out.repartition(batch_col)
+        out.hint("rebalance", batch_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(batch_col)
@@ -39,10 +44,12 @@ def write_batch_partitions(
 
 
 def read_batch_partitions(
-    spark: SparkSession, path: str, marker_col: str | None = None, fmt: str = "parquet"
+    spark: SparkSession, path: str, marker_col: str | None = None, fmt: str = "parquet", schema=None
 ) -> DataFrame:
-    """Read a table written by `write_batch_partitions`, dropping marker rows."""
-    df = spark.read.format(fmt).load(path)
+    """Read a table written by `write_batch_partitions`, dropping marker rows. With a `schema` a
+    table without any batch reads as empty."""
+    reader = spark.read.format(fmt)
+    df = (reader if schema is None else reader.schema(schema)).load(path)
     if marker_col is not None:
         df = df.where(F.col(marker_col).isNotNull())
     return df
@@ -88,7 +95,14 @@ def append_cells(cells: DataFrame, path: str) -> None:
 
 def read_cells(spark: SparkSession, path: str) -> DataFrame:
     """A stored cell table written by `append_cells` (or any Parquet folder of cells)."""
-    return spark.read.parquet(path).select("row_key", "family", "qualifier", "value", "version")
+    schema = "row_key binary, qualifier string, value binary, version long, family string"
+    return spark.read.schema(schema).parquet(path).select("row_key", "family", "qualifier", "value", "version")
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write a result to its own table and return what was written."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_version(
@@ -98,6 +112,7 @@ def write_version(
     batch_col: str = "batch_ms",
     marker_col: str | None = None,
     fmt: str = "parquet",
+    batches: DataFrame | None = None,
 ) -> None:
     """Write the rows of the batches in `df` as version `version` of those batches.
 
@@ -105,15 +120,9 @@ def write_version(
     rewriting a version (a replayed trigger) is idempotent and a write costs one folder however
     many batches it covers. Readers (`read_latest`) see, for each batch, only the rows of its
     highest version: a new version of a batch replaces the batch's earlier output. Marker rows
-    (see `write_batch_partitions`) record batches whose new version has no rows.
+    record those of `batches` whose new version has no rows (see `write_batch_partitions`).
     """
-    out = df
-    if marker_col is not None:
-        markers = df.select(batch_col).distinct()
-        for name, dtype in df.dtypes:
-            if name != batch_col:
-                markers = markers.withColumn(name, F.lit(None).cast(dtype))
-        out = df.unionByName(markers.select(*df.columns))
+    out = df if marker_col is None else _with_markers(df, batch_col, batches)
     out.write.mode("overwrite").format(fmt).save(f"{path}/version={version}")
 
 

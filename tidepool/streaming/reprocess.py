@@ -23,5 +23,6 @@ def reprocess_dead_letters(dead_letters: DataFrame, saved_dir: str, failed: Colu
     if failed is None:
         failed = F.lit(False)
     version = next_version(dead_letters.sparkSession, saved_dir)
-    write_version(rec.saved_rows(counts, failed), saved_dir, version, marker_col="word")
+    batches = dead_letters.select("batch_ms")
+    write_version(rec.saved_rows(counts, failed), saved_dir, version, marker_col="word", batches=batches)
     return rec.rejected_rows(counts, failed)

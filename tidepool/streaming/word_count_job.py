@@ -10,7 +10,8 @@ earlier trigger already wrote it. So every trigger
    offsets, preview, dead letters). Readers see each batch's latest version only, so the new
    version replaces the batch's earlier output.
 
-The trigger's epoch is the version, and each write overwrites exactly its own version folder
+The trigger's epoch gives the version (`epoch * REVISIONS`, which leaves numbers between two
+triggers for repairs), and each write overwrites exactly its own version folder
 (and stage its own hour and epoch folders), so replaying a trigger after a failure or restart
 rewrites the same files: no output is lost or duplicated. Only the batch
 ids the trigger touched travel as a semi-join; no records reach the driver.
@@ -34,6 +35,7 @@ from tidepool.operators import words as wd
 from tidepool.sources.sinks import read_latest, write_version
 
 ERROR_METRIC = "save_error_acc"
+REVISIONS = 1 << 20
 
 
 @dataclass
@@ -85,37 +87,41 @@ class WordCountJob:
                 .parquet(self.path("stage"))
             )
             touched = batch.select("batch_ms", hour_of_batch_ms(F.col("batch_ms")).alias("stage_hour")).distinct()
+            # Literal hours prune the staged folders, so a trigger reads only the hours it touched.
+            hours = [row.stage_hour for row in touched.select("stage_hour").distinct().collect()]
             messages = (
                 spark.read.parquet(self.path("stage"))
+                .where(F.col("stage_hour").isin(hours))
                 .join(touched, ["stage_hour", "batch_ms"], "left_semi")
                 .drop("epoch", "stage_hour")
                 .persist()
             )
             try:
-                self.rebuild(messages, epoch_id)
+                self.rebuild(messages, epoch_id * REVISIONS)
             finally:
                 messages.unpersist()
         finally:
             batch.unpersist()
 
     def rebuild(self, messages: DataFrame, version: int) -> None:
+        batches = messages.select("batch_ms").distinct()
         counts = wd.batch_word_count(messages, self.text_col).persist()
         try:
             if self.failed is None:
-                write_version(counts, self.path("saved"), version, marker_col="word")
+                write_version(counts, self.path("saved"), version, marker_col="word", batches=batches)
             else:
                 self._gate(messages, counts, version)
             preview = wd.batch_preview(counts, self.preview_rows)
-            write_version(preview, self.path("preview"), version, marker_col="word")
+            write_version(preview, self.path("preview"), version, marker_col="word", batches=batches)
             if self.show_preview:
-                preview.orderBy("batch_ms", "rank").show(self.preview_rows, truncate=False)
+                preview.orderBy("batch_ms", "rank").show(preview.count(), truncate=False)
         finally:
             counts.unpersist()
 
     def _gate(self, messages: DataFrame, counts: DataFrame, version: int) -> None:
         failed = rec.is_failed(self.failed)
-        write_version(counts.where(~failed), self.path("saved"), version, marker_col="word")
         batches = messages.select("batch_ms").distinct()
+        write_version(counts.where(~failed), self.path("saved"), version, marker_col="word", batches=batches)
         errors = (
             counts.groupBy("batch_ms")
             .agg(F.count_if(failed).cast("bigint").alias("value"))
@@ -132,7 +138,7 @@ class WordCountJob:
             opts = {"kafka.acks": "all", **self.dead_letter_options}
             letters.select("topic", "key", "value").write.format("kafka").options(**opts).save()
         else:
-            write_version(letters, self.path("dead_letters"), version, marker_col="topic")
+            write_version(letters, self.path("dead_letters"), version, marker_col="topic", batches=batches)
 
     def start(
         self,
