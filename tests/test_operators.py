@@ -99,8 +99,8 @@ def test_previous_in_order(spark):
 def test_cells_round_trip_and_versions(spark):
     # made-up upload lines for the test, with quoted commas, short, empty and null lines
     lines = [
-        (1, "f", "2026-03-02 00:00:00", "3,Rongchen,M,26"),
-        (2, "f", "2026-03-02 00:00:00", "4,Guanhua,M,27"),
+        (1, "f", "2026-03-02 00:00:00", "3,Mirela,F,41"),
+        (2, "f", "2026-03-02 00:00:00", "4,Tobin,M,38"),
         (3, "f", "2026-03-02 00:00:00", "5,A,F,30,x"),
         (4, "f", "2026-03-02 00:00:00", "6,,F,31"),
         (5, "f", "2026-03-02 00:00:00", '9,"E,F",M,3'),
