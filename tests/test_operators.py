@@ -148,15 +148,16 @@ def test_metrics_first_registration_and_retention(spark):
     assert rng == {1000, 2000}
 
 
-@pytest.mark.parametrize("k", [3, 10])
-def test_heavy_hitters_bound(spark, k):
-    random.seed(k)
+@pytest.mark.parametrize("tracked", [30, 100])
+def test_heavy_hitters_bound(spark, tracked):
+    random.seed(tracked)
     words = [f"w{int(random.paretovariate(1.2))}" for _ in range(5000)]
     df = spark.createDataFrame([(w,) for w in words], "word string").repartition(4)
     n = len(words)
     exact = {}
     for w in words:
         exact[w] = exact.get(w, 0) + 1
-    got = {r.word: r.est_cnt for r in sk.heavy_hitters(df, 0.0, k=k).collect()}
-    for w, c in got.items():
-        assert exact[w] - n / (k + 1) - 1e-9 <= c <= exact[w]
+    got = {r.word: r.est_cnt for r in sk.heavy_hitters(df, 0.05, tracked=tracked).collect()}
+    error = 3.5 * 0.75 / tracked * n  # the summary's stated bound for a table filled to three quarters
+    assert all(abs(exact[w] - c) <= error for w, c in got.items())
+    assert {w for w, c in exact.items() if c >= 0.05 * n + error} <= set(got)
