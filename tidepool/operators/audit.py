@@ -107,11 +107,11 @@ def partition_skew(records: DataFrame) -> DataFrame:
     """Per topic partition: distinct records, value bytes, distinct keys and the ratio of its
     records to the topic's mean partition."""
     per_part = (
-        dedup_records(records)
+        dedup_records(records.select(*RECORD_ID, "key", value_bytes().alias("value_bytes")))
         .groupBy("topic", "partition")
         .agg(
             F.count(F.lit(1)).alias("records"),
-            F.sum(value_bytes()).alias("bytes"),
+            F.sum("value_bytes").alias("bytes"),
             F.count_distinct("key").alias("keys"),
         )
     )
@@ -121,12 +121,18 @@ def partition_skew(records: DataFrame) -> DataFrame:
 
 def batch_message_stats(records: DataFrame) -> DataFrame:
     """Per (batch_ms, topic): messages, distinct keys, value bytes, tombstones and late records.
-    Copies count twice; a copy of a late record is late too."""
-    flagged = with_prior_max_ts(records)
+    Copies count twice; a copy of a late record is late too. Only the lengths of the values are
+    shuffled."""
+    flagged = with_prior_max_ts(
+        records.select(
+            *RECORD_ID, "batch_ms", "timestamp", "timestamp_type", "key",
+            value_bytes().alias("value_bytes"), F.col("value").isNull().alias("tombstone"),
+        )
+    )
     return flagged.groupBy("batch_ms", "topic").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_distinct("key").alias("keys"),
-        F.sum(value_bytes()).alias("value_bytes"),
-        F.count_if(F.col("value").isNull()).cast("bigint").alias("tombstones"),
+        F.sum("value_bytes").alias("value_bytes"),
+        F.count_if("tombstone").cast("bigint").alias("tombstones"),
         F.count_if(is_late()).cast("bigint").alias("late"),
     )

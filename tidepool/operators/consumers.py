@@ -69,16 +69,17 @@ def consumer_lag(records: DataFrame, commits: DataFrame, width: int = OFFSET_BUC
     )
 
 
-def resume_offsets(records: DataFrame, commits: DataFrame) -> DataFrame:
+def resume_offsets(records: DataFrame, commits: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """Start offset and reason for every consumer group on every partition with records, under
     the latest-offset reset policy: a committed position inside [first, last + 1] is kept,
     anything else starts after the last record.
 
     The row set is by definition every group paired with every partition, so the two distinct
     lists (groups from the commits, partitions from the log) are crossed; both are small
-    dimension lists and the output is exactly their product.
+    dimension lists and the output is exactly their product. `groups` (column group_id) replaces
+    the first list, for groups that may not have committed yet.
     """
-    groups = commits.select("group_id").distinct()
+    groups = commits.select("group_id").distinct() if groups is None else groups
     bounds = partition_bounds(records)
     grid = groups.crossJoin(bounds)
     pos = group_positions(commits)

@@ -9,6 +9,8 @@ tables are never modified.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tidepool.operators import cells as cl
 from tidepool.plans.sqltext import utf8_text
 from tidepool.session import new_run_dir
 from tidepool.sources import read_table
+from tidepool.sources.files import swap_in
 from tidepool.sources.sinks import append_cells, read_cells, stored
 
 # Version time of the as-of read: 2026-03-02 00:00 UTC.
@@ -201,14 +204,14 @@ CELL_TABLE_REPORT_SQL = (
 
 
 def compact_table(spark: SparkSession, path: str, keep_versions: int = KEEP_VERSIONS) -> DataFrame:
-    """Replace the table at `path` by its compacted form. The result is checkpointed into the
-    shared checkpoint folder first, which cuts its lineage to the old files, so the overwrite
-    never reads what it is replacing."""
-    from tidepool.session import work_root
-
-    work_root(spark)
-    compacted = cl.compact(read_cells(spark, path), keep_versions).checkpoint()
-    compacted.write.mode("overwrite").partitionBy("family").parquet(path)
+    """Replace the table at `path` by its compacted form.
+
+    The new table is written beside the old one, then takes its place. The old folder stays
+    under the name `<path>-replaced-...` for whoever still reads it, and is theirs to delete.
+    """
+    beside = f"{path.rstrip('/')}-compacted-{uuid4().hex[:12]}"
+    cl.compact(read_cells(spark, path), keep_versions).write.partitionBy("family").parquet(beside)
+    swap_in(spark, beside, path)
     return read_cells(spark, path)
 
 

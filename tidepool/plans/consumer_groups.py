@@ -85,19 +85,22 @@ def resume_and_commit(
     spark: SparkSession, root: str, out_dir: str, commits_dir: str, group_id: str = RESUME_GROUP
 ) -> DataFrame:
     """Restart job: write the records to deliver, then, only after that write succeeded, append
-    the group's new positions (last delivered offset + 1 per partition) as commits. A failure
-    before the commit leaves the old positions, so a rerun delivers the same records again."""
+    the group's new positions as commits: the last delivered offset + 1, or where a partition
+    starts that delivered nothing. A partition reset to the latest offset thus has a position,
+    and what arrives later is delivered by the next run. A failure before the commit leaves the
+    old positions, so a rerun delivers the same records again."""
     records, commits = _both(spark, root)
     pending = cg.records_to_resume(records, commits, group_id)
     pending.write.mode("overwrite").parquet(out_dir)
     written = spark.read.schema(pending.schema).parquet(out_dir)
-    new_commits = written.groupBy("topic", "partition").agg(
-        (F.max("offset") + F.lit(1)).alias("committed_offset")
-    ).select(
-        F.lit(group_id).alias("group_id"),
+    delivered = written.groupBy("topic", "partition").agg((F.max("offset") + F.lit(1)).alias("next"))
+    group = spark.range(1).select(F.lit(group_id).alias("group_id"))
+    starts = cg.resume_offsets(records, commits.where(F.col("group_id") == group_id), group)
+    new_commits = starts.join(delivered, ["topic", "partition"], "left").select(
+        "group_id",
         "topic",
         "partition",
-        "committed_offset",
+        F.coalesce("next", "start_offset").alias("committed_offset"),
         F.current_timestamp().alias("committed_at"),
         F.lit(None).cast("string").alias("metadata"),
     )

@@ -27,14 +27,6 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "text_lines")
 
 
-def line_source(spark: SparkSession, root: str) -> DataFrame:
-    """Every line with its id, arrival time and collector, unchanged (never split or trimmed)."""
-    return _lines(spark, root).select("line_id", "received_at", "origin", "line")
-
-
-LINE_SOURCE_SQL = "SELECT line_id, received_at, origin, line FROM text_lines"
-
-
 def origin_word_totals(spark: SparkSession, root: str) -> DataFrame:
     """Word counts per sending collector over all lines."""
     return wd.word_counts(_lines(spark, root), "line", ("origin",))

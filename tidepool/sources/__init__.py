@@ -10,6 +10,7 @@ from tidepool.sources.schemas import (
     TOPIC_RECORDS,
     WORD_COUNTS,
 )
+from tidepool.sources.streams import line_stream, topic_stream
 from tidepool.sources.tables import read_table, stream_table, table_path
 
 __all__ = [
@@ -21,7 +22,9 @@ __all__ = [
     "TEXT_LINES",
     "TOPIC_RECORDS",
     "WORD_COUNTS",
+    "line_stream",
     "read_table",
     "stream_table",
     "table_path",
+    "topic_stream",
 ]

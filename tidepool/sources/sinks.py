@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.sources.files import path_exists
+
 
 def _with_markers(df: DataFrame, batch_col: str, batches: DataFrame | None) -> DataFrame:
     """Add a row with null values for each of the `batches`, by default those that have rows."""
@@ -144,10 +146,7 @@ def read_latest(
 
 def next_version(spark: SparkSession, path: str) -> int:
     """One more than the highest version written under `path` (0 for a new table)."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        top = spark.read.parquet(path).agg(F.max("version")).first()[0]
-    except AnalysisException:
+    if not path_exists(spark, path):
         return 0
+    top = spark.read.parquet(path).agg(F.max("version")).first()[0]
     return 0 if top is None else top + 1

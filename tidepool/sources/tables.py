@@ -9,6 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidepool.sources.files import is_folder
 from tidepool.sources.schemas import BY_NAME
 
 
@@ -42,6 +43,6 @@ def stream_table(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path) or "://" in path:
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))

@@ -4,20 +4,20 @@ Batches are fixed intervals of a record time, named by their end (`batch_ms`). A
 the stream can hold parts of several batches, and a late record can reach a batch after an
 earlier trigger already wrote it. So every trigger
 
-1. stages its decoded input under `stage/`, partitioned by (hour of batch, epoch), and
-2. recomputes each batch it touched from all staged input of that batch and writes the
-   result as a new version of those batches in every output (saved counts, error metric,
-   offsets, preview, dead letters). Readers see each batch's latest version only, so the new
-   version replaces the batch's earlier output.
-
-The trigger's epoch gives the version (`epoch * REVISIONS`, which leaves numbers between two
-triggers for repairs), and each write overwrites exactly its own version folder
-(and stage its own hour and epoch folders), so replaying a trigger after a failure or restart
-rewrites the same files: no output is lost or duplicated. Only the batch
-ids the trigger touched travel as a semi-join; no records reach the driver.
-
-Layout under `out_dir`: stage/, saved/, metrics/, offsets/, preview/, dead_letters/; every
-output holds one `version=<epoch>` folder per trigger.
+1. counts its own input and keeps these partial counts and offset ranges under `parts/`,
+   partitioned by (hour of batch, epoch), next to its decoded messages, and
+2. adds up the parts of each batch it touched and writes the sums as a new version of those
+   batches in every output (saved counts, error metric, offsets, preview, dead letters).
+   Readers see each batch's latest version only, so it replaces the batch's earlier output.
+
+Messages of earlier triggers are read again only for batches that fail. The trigger's epoch
+gives the version (`epoch * REVISIONS`, which leaves numbers between two triggers for
+repairs), and each write overwrites exactly its own version folder (or its own hour and epoch
+folders), so replaying a trigger after a failure or restart rewrites the same files: no output
+is lost or duplicated. Only the hours the trigger touched reach the driver, no records.
+
+Layout under `out_dir`: parts/, saved/, metrics/, offsets/, preview/, dead_letters/; every
+output holds one `version=<number>` folder per trigger.
 """
 
 from __future__ import annotations
@@ -45,7 +45,8 @@ class WordCountJob:
     text_col / ts_col: the text to tokenize and the time that assigns batches.
     failed: failure predicate over (batch_ms, word, cnt); None disables the failure gate,
     the error metric and the dead letters.
-    keep: columns staged with each record (and replayed as dead letters).
+    keep: columns kept of each record (and replayed as dead letters).
+    preview_rows / show_preview: rows of each batch's preview, and whether to print it too.
     """
 
     out_dir: str
@@ -58,7 +59,7 @@ class WordCountJob:
     dead_letter_options: dict[str, str] = field(default_factory=dict)
     keep: tuple[str, ...] = ("topic", "partition", "offset", "key", "value")
     preview_rows: int = 10
-    show_preview: bool = False
+    show_preview: bool = True
 
     def path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
@@ -73,72 +74,90 @@ class WordCountJob:
         return df.select(*[c for c in cols if c in df.columns])
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        """foreachBatch body: stage the trigger's input, then rebuild the batches it touched."""
-        spark = batch.sparkSession
-        batch.persist()
+        """foreachBatch body: count the trigger's input, then renew the batches it touched."""
+        batch = batch.withColumn("stage_hour", hour_of_batch_ms("batch_ms")).persist()
+        touched = batch.select("stage_hour", "batch_ms").distinct().persist()
+        parts = self._with_earlier(
+            wd.word_counts(batch, self.text_col, ("stage_hour", "batch_ms")), "counts", epoch_id, touched
+        ).persist()
         try:
-            staged = batch.withColumns(
-                {"stage_hour": hour_of_batch_ms(F.col("batch_ms")), "epoch": F.lit(epoch_id).cast("bigint")}
-            )
-            (
-                staged.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("stage_hour", "epoch")
-                .parquet(self.path("stage"))
-            )
-            touched = batch.select("batch_ms", hour_of_batch_ms(F.col("batch_ms")).alias("stage_hour")).distinct()
-            # Literal hours prune the staged folders, so a trigger reads only the hours it touched.
-            hours = [row.stage_hour for row in touched.select("stage_hour").distinct().collect()]
-            messages = (
-                spark.read.parquet(self.path("stage"))
-                .where(F.col("stage_hour").isin(hours))
-                .join(touched, ["stage_hour", "batch_ms"], "left_semi")
-                .drop("epoch", "stage_hour")
-                .persist()
-            )
-            try:
-                self.rebuild(messages, epoch_id * REVISIONS)
-            finally:
-                messages.unpersist()
-        finally:
-            batch.unpersist()
-
-    def rebuild(self, messages: DataFrame, version: int) -> None:
-        batches = messages.select("batch_ms").distinct()
-        counts = wd.batch_word_count(messages, self.text_col).persist()
-        try:
-            if self.failed is None:
-                write_version(counts, self.path("saved"), version, marker_col="word", batches=batches)
-            else:
-                self._gate(messages, counts, version)
-            preview = wd.batch_preview(counts, self.preview_rows)
+            counts = parts.groupBy("batch_ms", "word").agg(F.sum("cnt").alias("cnt"))
+            version, batches = epoch_id * REVISIONS, touched.select("batch_ms")
+            if "offset" in batch.columns:
+                ranges = msg.batch_offset_ranges(batch).withColumn("stage_hour", hour_of_batch_ms("batch_ms"))
+                ranges = self._with_earlier(ranges, "offsets", epoch_id, touched)
+                ranges = ranges.groupBy("batch_ms", "topic", "partition").agg(
+                    F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset")
+                )
+                write_version(ranges, self.path("offsets"), version)
+            saved = counts if self.failed is None else counts.where(~rec.is_failed(self.failed))
+            write_version(saved, self.path("saved"), version, marker_col="word", batches=batches)
+            if self.failed is not None:
+                self._dead_letter(batch, parts, touched, epoch_id)
+            preview = wd.batch_preview(counts, self.preview_rows).persist()
             write_version(preview, self.path("preview"), version, marker_col="word", batches=batches)
             if self.show_preview:
-                preview.orderBy("batch_ms", "rank").show(preview.count(), truncate=False)
+                preview.orderBy("batch_ms", "rank").show(preview.count())
+            preview.unpersist()
         finally:
-            counts.unpersist()
+            for table in (parts, touched, batch):
+                table.unpersist()
+
+    def _with_earlier(self, rows: DataFrame, name: str, epoch_id: int, touched: DataFrame) -> DataFrame:
+        """Keep the trigger's `rows` and return all triggers' rows of the `touched` batches.
+
+        The hours go into the filter as literals, which prunes the folders that are read.
+        """
+        path = self.path(f"parts/{name}")
+        rows = rows.withColumn("epoch", F.lit(epoch_id).cast("bigint"))
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("stage_hour", "epoch")
+            .parquet(path)
+        )
+        hours = [row.stage_hour for row in touched.select("stage_hour").distinct().collect()]
+        return (
+            rows.sparkSession.read.schema(rows.schema).parquet(path)
+            .where(F.col("stage_hour").isin(hours) & (F.col("epoch") <= F.lit(epoch_id)))
+            .join(touched, ["stage_hour", "batch_ms"], "left_semi")
+        )
 
-    def _gate(self, messages: DataFrame, counts: DataFrame, version: int) -> None:
-        failed = rec.is_failed(self.failed)
-        batches = messages.select("batch_ms").distinct()
-        write_version(counts.where(~failed), self.path("saved"), version, marker_col="word", batches=batches)
+    def _dead_letter(self, batch: DataFrame, parts: DataFrame, touched: DataFrame, epoch_id: int) -> None:
+        """Write the error metric of the touched batches and the messages of those that fail."""
+        version = epoch_id * REVISIONS
         errors = (
-            counts.groupBy("batch_ms")
-            .agg(F.count_if(failed).cast("bigint").alias("value"))
-            .join(batches, "batch_ms", "right")
+            self._failing(parts)
+            .join(touched.select("batch_ms"), "batch_ms", "right")
             .select("batch_ms", F.lit(ERROR_METRIC).alias("name"), F.coalesce("value", F.lit(0)).alias("value"))
         )
         write_version(errors, self.path("metrics"), version)
-        if "offset" in messages.columns:
-            write_version(msg.batch_offset_ranges(messages), self.path("offsets"), version)
-        failed_ids = errors.where(F.col("value") > 0).select("batch_ms")
-        replay = rec.failed_batch_replay(messages, failed_ids)
-        letters = rec.dead_letters(replay, self.error_topic, keep=("batch_ms",))
+        failed = touched.join(self._failing(parts), "batch_ms", "left_semi").persist()
+        messages = self._with_earlier(batch, "messages", epoch_id, failed)
         if self.dead_letter_format == "kafka":
+            messages = self.unsent(messages, parts, epoch_id)
             opts = {"kafka.acks": "all", **self.dead_letter_options}
-            letters.select("topic", "key", "value").write.format("kafka").options(**opts).save()
+            letters = rec.dead_letters(messages, self.error_topic)
+            letters.write.format("kafka").options(**opts).save()
         else:
-            write_version(letters, self.path("dead_letters"), version, marker_col="topic", batches=batches)
+            letters = rec.dead_letters(messages, self.error_topic, keep=("batch_ms",))
+            write_version(
+                letters, self.path("dead_letters"), version, marker_col="topic", batches=touched.select("batch_ms")
+            )
+        failed.unpersist()
+
+    def _failing(self, parts: DataFrame) -> DataFrame:
+        """(batch_ms, value): the number of failing count rows of each batch that has any."""
+        counts = parts.groupBy("batch_ms", "word").agg(F.sum("cnt").alias("cnt"))
+        return counts.where(self.failed).groupBy("batch_ms").agg(F.count("*").alias("value"))
+
+    def unsent(self, messages: DataFrame, parts: DataFrame, epoch_id: int) -> DataFrame:
+        """Messages of failed batches that no earlier trigger published: all of a batch that did
+        not fail before, and only the trigger's own of one that did."""
+        before = self._failing(parts.where(F.col("epoch") < epoch_id)).select("batch_ms", F.lit(True).alias("sent"))
+        return messages.join(before, "batch_ms", "left").where(
+            F.col("sent").isNull() | (F.col("epoch") == epoch_id)
+        ).drop("sent")
 
     def start(
         self,
