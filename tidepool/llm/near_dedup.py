@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -91,16 +92,19 @@ def _lists(classes: DataFrame, run: int) -> DataFrame:
 
 
 def _candidates(
-    lists: DataFrame, order: list[str], partners: int, classes: DataFrame, retained: int, least: float
+    lists: DataFrame, order: list[str], seeds: range, classes: DataFrame, retained: int, least: float
 ) -> DataFrame:
     """Pairs of sets that share a list and whose union sketch estimates at least `least`.
 
-    A list is not expanded into pairs: its sets meet `partners` of them, the first in as many
-    random orders of the columns `order`. Sets of one `root` are connected already and skipped.
+    A list is not expanded into pairs: its sets meet a few of them, the first in the random order
+    of the columns `order` that each of the `seeds` gives. Sets of one `root` are connected already
+    and skipped, and so are lists that hold no other.
     """
-    drawn = [F.min_by(F.struct("set_id", "root"), F.xxhash64(*order, F.lit(seed))) for seed in range(partners)]
-    chosen = lists.groupBy("value").agg(F.array_distinct(F.array(*drawn)).alias("chosen")).select(
-        "value", F.explode("chosen").alias("other")
+    drawn = [F.min_by(F.struct("set_id", "root"), F.xxhash64(*order, F.lit(seed))) for seed in seeds]
+    chosen = (
+        lists.groupBy("value")
+        .agg(F.array_distinct(F.array(*drawn)).alias("chosen"), (F.min("root") < F.max("root")).alias("apart"))
+        .filter("apart").select("value", F.explode("chosen").alias("other"))
     )
     pairs = (
         lists.join(chosen, "value").filter(F.col("root") != F.col("other.root"))
@@ -159,8 +163,8 @@ def near_duplicate_groups(
     `retained` smallest hashes are kept. Runs of them head inverted lists that propose pairs,
     the sketch of the union drops those estimated below `least`, and the full sets decide.
     The first pass compares all sets of a list with the same few partners, which joins large
-    groups at once; the second draws partners for each list anew and looks only for links
-    between sets that are still apart.
+    groups at once; the others draw partners for each list anew and look only for links between
+    sets that are still apart, until a pass finds none.
     """
     spark = documents.sparkSession
     sketches = saved(spark, _sketches(documents, words, retained), "sketches")
@@ -174,12 +178,15 @@ def near_duplicate_groups(
         classes.join(named, "set_id").select("set_id", F.col("first_id").alias("id"), "text_key"), KEY
     ).select("set_id", "text"), "compared-texts")
     roots, links = lists.select(F.col("set_id").alias("node"), F.col("set_id").alias("root")).distinct(), None
-    for order, partners in ((["set_id"], 1), (["set_id", "value"], 2)):
+    for turn in count():
+        order, seeds = (["set_id", "value"], range(2 * turn - 2, 2 * turn)) if turn else (["set_id"], range(1))
         rooted = lists.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
             "value", "set_id", F.coalesce("root", "set_id").alias("root")
         )
-        pairs = saved(spark, _candidates(rooted, order, partners, classes, retained, least), "candidates")
+        pairs = saved(spark, _candidates(rooted, order, seeds, classes, retained, least), "candidates")
         confirmed = saved(spark, _confirmed(pairs, texts, words, percent), "confirmed")
+        if turn and confirmed.isEmpty():
+            break
         links = confirmed if links is None else links.union(confirmed)
         roots = connected_components(spark, links)
     members = classes.select("set_id", "first_id").join(
