@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm import hashing
@@ -65,7 +64,7 @@ def _postings(classes: DataFrame, run: int) -> DataFrame:
             for data in batch.column("sketch").to_pylist():
                 values = np.frombuffer(data, dtype=np.uint64)
                 own = hashing.windows(values, min(run, len(values)))
-                if 3 < len(values) < 6:
+                if run > 2 and 3 < len(values) < 6:
                     own = np.concatenate([own, hashing.windows(values, 2)])
                 keys.append(own)
                 counts.append(len(own))
@@ -149,8 +148,80 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     )
 
 
+def _families(classes: DataFrame, least: float) -> DataFrame:
+    """`set_id`, `root` and `family` of all sets that may resemble one of another root.
+
+    Two such sets share at least `least` of their sketches, in values that several roots hold.
+    So they also share one of the values that remain of either when its most frequent ones, one
+    less than that number, are left out. Sets that meet in what remains form a family.
+    """
+    spark, own = classes.sparkSession, Window.partitionBy("set_id")
+    needed = F.ceil(F.length("sketch") / 8 * least).alias("needed")
+    held = saved(spark, _postings(classes, 1).join(classes.select("set_id", "root", needed), "set_id"), "held-values")
+    several = held.groupBy("value").agg(
+        F.count("*").alias("n"), (F.min("root") < F.max("root")).alias("apart")
+    ).filter("apart").select("value", "n")
+    rarest = saved(spark, held.join(several, "value").select(
+        "set_id", "root", "value", (F.count("*").over(own) - F.col("needed") + 1).alias("n_rarest"),
+        F.row_number().over(own.orderBy("n", "value")).alias("place"),
+    ).filter("place <= n_rarest").select("set_id", "root", "value"), "rarest-values")
+    met = rarest.groupBy("value").agg((F.min("root") < F.max("root")).alias("apart")).filter("apart").select("value")
+    links = rarest.join(met, "value").select(F.col("set_id").alias("a"), F.col("value").alias("b"))
+    families = connected_components(spark, links).select(F.col("node").alias("set_id"), F.col("root").alias("family"))
+    return saved(spark, families.join(rarest.select("set_id", "root").distinct(), "set_id"), "families")
+
+
+def _links_between(families: DataFrame, texts: DataFrame, words: int, percent: int, block: int) -> DataFrame:
+    """Links between sets of different roots, from comparing all full sets of each family.
+
+    A family is dealt into blocks of about `block` sets, and every two blocks meet in one group.
+    """
+    def compare(group: pa.Table) -> pa.Table:
+        nodes, roots = (group.column(name).to_numpy() for name in ("set_id", "root"))
+        _, numbers, members = np.unique(roots, return_inverse=True, return_counts=True)
+        # Of two sets with different roots, one at least is outside the largest.
+        rows = np.flatnonzero(numbers != np.argmax(members))
+        a = b = rows[:0]
+        if len(rows):
+            sets = list(_shingle_sets([t.encode() for t in group.column("text").to_pylist()], words))
+            sizes = np.array([len(s) for s in sets])
+            hashes, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+            order = np.argsort(hashes, kind="stable")
+            hashes, owners = hashes[order], owners[order]
+            columns = np.cumsum(np.diff(hashes, prepend=hashes[:1]) != 0)
+            often = np.bincount(columns)[columns] > 1
+            owners, columns = owners[often], np.unique(columns[often], return_inverse=True)[1]
+            shared = np.zeros((len(rows), len(sets)), dtype=np.float32)
+            for low in range(0, int(columns.max(initial=-1)) + 1, 2048):
+                begin, end = np.searchsorted(columns, [low, low + 2048])
+                holds = np.zeros((len(sets), 2048), dtype=np.float32)
+                holds[owners[begin:end], columns[begin:end] - low] = 1
+                shared += holds[rows] @ holds.T
+            shared = shared.astype(np.int64)
+            near = 100 * shared >= percent * (sizes[rows][:, None] + sizes - shared)
+            a, b = np.nonzero(near & (numbers[rows][:, None] != numbers))
+            a = rows[a]
+            # One link joins two roots.
+            pairs = np.sort(np.stack([numbers[a], numbers[b]], axis=1), axis=1)
+            first = np.unique(pairs, axis=0, return_index=True)[1]
+            a, b = a[first], b[first]
+        return pa.table({"a": nodes[a], "b": nodes[b]})
+
+    sizes = families.groupBy("family").agg(
+        F.ceil(F.count("*") / block).alias("blocks"), (F.min("root") < F.max("root")).alias("apart")
+    ).filter("apart").select("family", "blocks")
+    dealt = families.join(sizes, "family").select(
+        "set_id", "root", "family", F.pmod(F.xxhash64("set_id"), "blocks").alias("own"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"),
+    )
+    return dealt.join(texts, "set_id").groupBy(
+        "family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
+    ).applyInArrow(compare, "a long, b long")
+
+
 def near_duplicate_groups(
-    documents: DataFrame, words: int = 5, percent: int = 80, retained: int = 64, run: int = 3, least: float = 0.6
+    documents: DataFrame, words: int = 5, percent: int = 80, retained: int = 64, run: int = 3, least: float = 0.6,
+    block: int = 200,
 ) -> DataFrame:
     """Group documents linked by shingle sets with 100 * intersection >= `percent` * union.
 
@@ -162,9 +233,10 @@ def near_duplicate_groups(
     Documents of equal sets form one class, and only classes are compared. Of each, the
     `retained` smallest hashes are kept. Runs of them head inverted lists that propose pairs,
     the sketch of the union drops those estimated below `least`, and the full sets decide.
-    The first pass compares all sets of a list with the same few partners, which joins large
-    groups at once; the others draw partners for each list anew and look only for links between
-    sets that are still apart, until a pass finds none.
+    The first pass compares all sets of a list with the same partner, which joins large groups at
+    once; the second draws partners for each list anew, for sets that are still apart. What these
+    leave apart is then compared in full: all sets that share enough of their sketches with sets
+    of other groups, in blocks of `block`.
     """
     spark = documents.sparkSession
     sketches = saved(spark, _sketches(documents, words, retained), "sketches")
@@ -178,17 +250,20 @@ def near_duplicate_groups(
         classes.join(named, "set_id").select("set_id", F.col("first_id").alias("id"), "text_key"), KEY
     ).select("set_id", "text"), "compared-texts")
     roots, links = lists.select(F.col("set_id").alias("node"), F.col("set_id").alias("root")).distinct(), None
-    for turn in count():
-        order, seeds = (["set_id", "value"], range(2 * turn - 2, 2 * turn)) if turn else (["set_id"], range(1))
+    for order, seeds in ((["set_id"], range(1)), (["set_id", "value"], range(2))):
         rooted = lists.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
             "value", "set_id", F.coalesce("root", "set_id").alias("root")
         )
         pairs = saved(spark, _candidates(rooted, order, seeds, classes, retained, least), "candidates")
         confirmed = saved(spark, _confirmed(pairs, texts, words, percent), "confirmed")
-        if turn and confirmed.isEmpty():
-            break
         links = confirmed if links is None else links.union(confirmed)
         roots = connected_components(spark, links)
+    apart = classes.join(named, "set_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        "set_id", "sketch", F.coalesce("root", "set_id").alias("root")
+    )
+    remaining = saved(spark, _links_between(_families(apart, least), texts, words, percent, block), "remaining-links")
+    if not remaining.isEmpty():
+        roots = connected_components(spark, links.union(remaining))
     members = classes.select("set_id", "first_id").join(
         roots.withColumnRenamed("node", "set_id"), "set_id", "left"
     ).select("set_id", "first_id", F.coalesce("root", "set_id").alias("root"))
