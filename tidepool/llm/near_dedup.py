@@ -220,7 +220,7 @@ def _links_between(families: DataFrame, texts: DataFrame, words: int, percent: i
 
 
 def near_duplicate_groups(
-    documents: DataFrame, words: int = 5, percent: int = 80, retained: int = 64, run: int = 3, least: float = 0.6,
+    documents: DataFrame, words: int = 5, percent: int = 80, retained: int = 64, run: int = 3, least: float = 0.5,
     block: int = 200,
 ) -> DataFrame:
     """Group documents linked by shingle sets with 100 * intersection >= `percent` * union.
