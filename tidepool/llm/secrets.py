@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from string import ascii_lowercase
 
 import tiktoken
 from pyspark.sql import DataFrame
@@ -25,18 +26,23 @@ _DIGEST = re.compile(r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[
 _UUID = re.compile(r"(?i:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})")
 _NAME = re.compile(r"[-_/+=]*(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?:[-_/+=]+|$))*")
 _SLICE = 512
+# Share of the characters per token that strings without digits may have.
+_LETTERS_ONLY = 0.82
 
 
 def looks_random(text: str, encoding: tiktoken.Encoding, max_chars_per_token: float) -> bool:
-    """Whether a string mixes letters and digits and takes many tokens for its length.
+    """Whether a string with letters takes many tokens for its length.
 
     Ordinary words and names cost a token every four characters or so, random ones about one
-    every two. Tokens are counted in slices of 512 characters, so long strings cost no more each.
+    every two. Letters alone must take more tokens than a mix with digits, since long compound
+    words come close to it; pieces of the alphabet are not random. Tokens are counted in slices of 512 characters, so long strings cost no more each.
     """
-    if not re.search("[0-9]", text) or not re.search("[A-Za-z]", text):
+    if not re.search("[A-Za-z]", text) or text.lower() in 2 * ascii_lowercase:
         return False
-    if _DIGEST.fullmatch(text) or _UUID.fullmatch(text) or _NAME.fullmatch(text):
+    if _DIGEST.fullmatch(text) or _UUID.fullmatch(text) or (_NAME.fullmatch(text) and not text.isalpha()):
         return False
+    if not re.search("[0-9]", text):
+        max_chars_per_token *= _LETTERS_ONLY
     tokens = sum(len(encoding.encode_ordinary(text[i : i + _SLICE])) for i in range(0, len(text), _SLICE))
     return len(text) < max_chars_per_token * tokens
 
