@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tidepool.llm.rows import BLANKS, KEY, bind, document_rows, saved
 SYMBOLS = "[^#*$%&|<>]+"
 FEATURES = ["length", "word_length", "symbols", "line_repeats", "word_repeats"]
 # Smallest standard deviation taken for each feature: below it, differences mean nothing.
-LEAST_SPREAD = [0.5, 0.25, 0.05, 0.1, 0.1]
+LEAST_SPREAD = [0.5, 0.25, 0.05, 0.25, 0.125]
 
 
 def _words(text: Column) -> Column:
@@ -89,6 +91,23 @@ def _features(s: Column) -> list[Column]:
     ]
 
 
+def _chi_square_share(x: float, freedom: int) -> float:
+    """Share of a chi-square distribution with an odd number of degrees of freedom up to `x`."""
+    term, total = math.sqrt(2 * x / math.pi) * math.exp(-x / 2), 0.0
+    for k in range(3, freedom + 2, 2):
+        total, term = total + term, term * x / k
+    return math.erf(math.sqrt(x / 2)) - total
+
+
+def _chi_square_quantile(share: float, freedom: int) -> float:
+    """The value that a `share` of a chi-square distribution does not exceed."""
+    low, high = 0.0, 1000.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if _chi_square_share(middle, freedom) < share else (low, middle)
+    return high
+
+
 def _with_whitening(estimates: DataFrame) -> DataFrame:
     """Replace covariances `c_i_j` by the inverse `w_i_j` of their Cholesky factor."""
     n = len(FEATURES)
@@ -130,10 +149,12 @@ def _robust_estimates(spark: SparkSession, features: DataFrame, share: float, st
 
     Starts from medians and quartile ranges. Each step keeps the `share` of documents nearest
     to the centre and takes mean and covariance from them alone, which never raises the
-    determinant. Every aggregate is a bounded sketch or a sum, so a group of any size is
+    determinant. As the nearest spread less than all, their covariance is scaled to that of a
+    normal distribution. Every aggregate is a bounded sketch or a sum, so a group of any size is
     combined inside tasks first.
     """
     n = len(FEATURES)
+    scale = share / _chi_square_share(_chi_square_quantile(share, n), n + 2)
     quartiles = features.groupBy("peers").agg(
         *[F.percentile_approx(x, [0.25, 0.5, 0.75]).alias(f"q_{i}") for i, x in enumerate(FEATURES)]
     )
@@ -153,7 +174,7 @@ def _robust_estimates(spark: SparkSession, features: DataFrame, share: float, st
             distances.join(nearest, "peers").filter("distance <= radius").groupBy("peers").agg(
                 *[F.avg(x).alias(f"m_{i}") for i, x in enumerate(FEATURES)],
                 *[
-                    F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"c_{i}_{j}")
+                    (scale * F.covar_pop(FEATURES[i], FEATURES[j])).alias(f"c_{i}_{j}")
                     for i in range(n) for j in range(i + 1)
                 ],
             )
@@ -162,18 +183,18 @@ def _robust_estimates(spark: SparkSession, features: DataFrame, share: float, st
 
 
 def quality_report(
-    documents: DataFrame, cutoff: float = 110.0, share: float = 0.75, steps: int = 3, min_peers: int = 100
+    documents: DataFrame, ordinary: float = 0.999, share: float = 0.75, steps: int = 3, min_peers: int = 100
 ) -> DataFrame:
     """Statistics and verdict of every document: `doc_id`, its key, the statistics, `base_failed`, `kept`.
 
     A document fails outright with under 50 words or with more than half of its words in
     repeated 3-word windows. Any other is compared with its peers, the documents of its
     language and source (null is a value of its own): it is rejected if its transformed
-    statistics lie further from their robust centre than `cutoff`, a squared Mahalanobis
-    distance. Sources with fewer than `min_peers` documents of a language are judged together
+    statistics lie further from their robust centre, in squared Mahalanobis distance, than the
+    share `ordinary` of normally distributed ones would. Sources with fewer than `min_peers` documents of a language are judged together
     as one group of that language. Documents that fail outright take no part in the estimates.
     """
-    spark = documents.sparkSession
+    spark, cutoff = documents.sparkSession, _chi_square_quantile(ordinary, len(FEATURES))
     words, repeats = F.col("statistics.n_words"), F.col("statistics.n_repeat_words")
     measured = saved(spark, document_rows(documents).select(
         F.col("document.doc_id").alias("doc_id"), *KEY,
