@@ -18,6 +18,7 @@ CASES = [
     (q.roster_cell_load, q.ROSTER_CELL_LOAD_SQL),
     (q.roster_load_changes, q.ROSTER_LOAD_CHANGES_SQL),
     (q.roster_row_merge, q.ROSTER_ROW_MERGE_SQL),
+    (q.upload_audit, q.UPLOAD_AUDIT_SQL),
 ]
 
 

@@ -10,6 +10,7 @@ CASES = [
     (mr.metric_retention, mr.METRIC_RETENTION_SQL),
     (mr.metric_latest_per_name, mr.METRIC_LATEST_PER_NAME_SQL),
     (mr.metric_hourly_rollup, mr.METRIC_HOURLY_ROLLUP_SQL),
+    (mr.error_counter_audit, mr.ERROR_COUNTER_AUDIT_SQL),
     (ls.origin_word_totals, ls.ORIGIN_WORD_TOTALS_SQL),
     (ls.line_batch_preview, ls.LINE_BATCH_PREVIEW_SQL),
     (ls.text_line_quarantine, ls.TEXT_LINE_QUARANTINE_SQL),

@@ -4,6 +4,9 @@ from datetime import datetime, timedelta, timezone
 
 from tidepool.operators.recovery import error_word_predicate
 from tidepool.plans import topic_log
+from tidepool.plans.line_stream import text_line_quarantine
+from tidepool.plans.topic_audit import message_quarantine
+from tidepool.sources import read_table
 from tidepool.sources.sinks import append_cells, read_cells, read_latest
 from tidepool.streaming.reprocess import reprocess_dead_letters
 from tidepool.streaming.word_count_job import WordCountJob
@@ -62,3 +65,23 @@ def test_column_families_stay_text(spark, tmp_path):
     )
     append_cells(cells, str(tmp_path / "cells"))
     assert read_cells(spark, str(tmp_path / "cells")).first().family == "007"
+
+
+def test_quarantine_passes_the_others_on_unchanged(spark, data_dir, tmp_path):
+    root = f"{data_dir}/odd"
+    for job, table in ((message_quarantine, "topic_records"), (text_line_quarantine, "text_lines")):
+        out = str(tmp_path / table)
+        quarantined, rows = job(spark, root, out), read_table(spark, root, table)
+        passed = spark.read.parquet(f"{out}/passed")
+        assert passed.schema == rows.schema
+        keys = ["topic", "partition", "offset"] if table == "topic_records" else ["line_id"]
+        kept = rows.join(quarantined, keys, "left_anti").select(*rows.columns)
+        assert passed.count() > 0 and passed.exceptAll(kept).isEmpty() and kept.exceptAll(passed).isEmpty()
+
+
+def test_previews_are_printed_in_order(spark, tmp_path, capsys):
+    job = WordCountJob(out_dir=str(tmp_path), preview_rows=1)
+    first = job.prepare(records(spark, "b b a"))
+    job.process(first.unionByName(job.prepare(records(spark, "c", first=1, seconds=10))), 0)
+    start = int(START.timestamp()) * 1000
+    assert capsys.readouterr().out.splitlines() == [f"{start + 10_000} 1 b 2", f"{start + 20_000} 1 c 1"]

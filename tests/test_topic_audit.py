@@ -17,6 +17,8 @@ CASES = [
     (q.dedup_batch_word_count, q.DEDUP_BATCH_WORD_COUNT_SQL),
     (q.dead_letter_key_summary, q.DEAD_LETTER_KEY_SUMMARY_SQL),
     (q.failed_batch_rate_hourly, q.FAILED_BATCH_RATE_HOURLY_SQL),
+    (q.failure_incidents, q.FAILURE_INCIDENTS_SQL),
+    (q.key_sessions, q.KEY_SESSIONS_SQL),
 ]
 
 

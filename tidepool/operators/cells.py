@@ -188,3 +188,35 @@ def load_changes(current: DataFrame, new_cells: DataFrame) -> DataFrame:
         F.col("_new.value").alias("new_value"),
         F.when(F.col("_old").isNull(), F.lit("added")).otherwise(F.lit("changed")).alias("change"),
     )
+
+
+def upload_audit(lines: DataFrame, store: DataFrame) -> DataFrame:
+    """What became of each uploaded file once all `lines` are loaded into the cell table `store`.
+
+    Per `source_file`: its lines, accepted and rejected; the distinct `row_keys` of accepted lines
+    and those of them that `store` did not have (`new_keys`); and `live_cells`, its distinct cells
+    that are still current. A current cell belongs to every file that wrote it with that version
+    and value. Each count groups by key before it groups by file, so one large file is no single
+    group.
+    """
+    parsed = parse_delimited(lines)
+    accepted = parsed.where("reason is null")
+    totals = parsed.groupBy("source_file").agg(
+        F.count("*").alias("lines"), F.count_if(F.col("reason").isNull()).alias("accepted")
+    )
+    known = store.select("row_key").distinct().withColumn("known", F.lit(1))
+    keys = (
+        accepted.select("source_file", F.col("row_key").cast("binary").alias("row_key")).distinct()
+        .join(known, "row_key", "left").groupBy("source_file")
+        .agg(F.count("*").alias("row_keys"), F.count_if(F.col("known").isNull()).alias("new_keys"))
+    )
+    written = rows_to_cells(accepted, keep=["source_file"])
+    current = current_cells(store.where(F.col("family") == ROSTER_FAMILY).select(*CELL_COLUMNS).unionByName(
+        written.select(*CELL_COLUMNS)
+    ))
+    live = written.distinct().join(current, CELL_COLUMNS).groupBy("source_file").agg(F.count("*").alias("live_cells"))
+    count = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    return totals.join(keys, "source_file", "left").join(live, "source_file", "left").select(
+        "source_file", "lines", "accepted", (F.col("lines") - F.col("accepted")).alias("rejected"),
+        count("row_keys"), count("new_keys"), count("live_cells"),
+    )

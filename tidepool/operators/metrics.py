@@ -52,6 +52,40 @@ def metric_retention(metrics: DataFrame, n: int = RETAINED_BATCHES) -> DataFrame
     return metrics.join(F.broadcast(kept), "batch_ms", "left_semi").select("batch_ms", "name", "value")
 
 
+def arrival_order_pool(registrations: DataFrame, capacity: int = RETAINED_BATCHES) -> DataFrame:
+    """What a pool of `capacity` batch times holds after taking all registrations in `seq` order.
+
+    The pool ignores a metric it holds. When it is full and the batch time is new, it first drops
+    its earliest batch time with all metrics, so a late, old batch time can displace a newer one.
+
+    The registrations are not replayed. The `capacity` - 1 newest batch times of the whole log are
+    never the earliest of a full pool, so they stay once they have come. When the last of them has
+    come, one slot is left for all older batch times, and each that registers takes it over. The
+    slot's final holder and the moment it moved in follow from three aggregates of one row each.
+    """
+    rows = registrations.withColumn("name", F.coalesce("name", F.lit(DEFAULT_NAME)))
+    newest = (
+        rows.groupBy("batch_ms").agg(F.min("seq").alias("arrived")).orderBy(F.desc("batch_ms")).limit(capacity - 1)
+        .agg(F.min("batch_ms").alias("oldest"), F.max("arrived").alias("settled")).first()
+    )
+    stays = F.lit(False) if newest.oldest is None else F.col("batch_ms") >= newest.oldest
+    contested = F.lit(True) if newest.settled is None else F.col("seq") > newest.settled
+    older = rows.where(~stays)
+    slot = older.agg(
+        F.max_by("batch_ms", "seq").alias("last"),
+        F.max(F.when(contested, F.col("seq"))).alias("last_seq"),
+        F.max(F.when(~contested, F.col("batch_ms"))).alias("settled_holder"),
+    ).first()
+    holder = slot.settled_holder if slot.last_seq is None else slot.last
+    left = older.where(contested & (F.col("batch_ms") != holder)).agg(F.max("seq").alias("seq")).first().seq
+    if left is not None:
+        moved_in = F.col("seq") > left
+    else:
+        moved_in = F.lit(True) if holder == slot.settled_holder else contested
+    held = rows.where(stays | ((F.col("batch_ms") == holder) & moved_in))
+    return held.groupBy("batch_ms", "name").agg(F.min_by("value", "seq").alias("value"))
+
+
 def metric_latest_per_name(metrics: DataFrame) -> DataFrame:
     """Each name's value at its most recent batch time."""
     latest = F.max(F.struct("batch_ms", "value")).alias("_l")
@@ -69,3 +103,20 @@ def metric_hourly_rollup(metrics: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("batches"),
     )
 
+
+def counter_audit(metrics: DataFrame, recounts: DataFrame, name: str) -> DataFrame:
+    """Registered values of the metric `name` beside a recount (batch_ms, recounted), with a status.
+
+    Batches found on one side only stay, as 'no_counter' or 'no_records'; the others are a
+    'match' or a 'mismatch'.
+    """
+    registered = metrics.where(F.col("name") == name).select("batch_ms", F.col("value").alias("registered"))
+    status = (
+        F.when(F.col("registered").isNull(), "no_counter")
+        .when(F.col("recounted").isNull(), "no_records")
+        .when(F.col("registered") == F.col("recounted"), "match")
+        .otherwise("mismatch")
+    )
+    return registered.join(recounts, "batch_ms", "full").select(
+        "batch_ms", "registered", "recounted", status.alias("status")
+    )

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.functions import tokens
+from tidepool.operators.ordered import max_before
 from tidepool.operators.words import batch_word_count
 
 # Default failure rule of the word-count job: a batch with 3 or more 'error' tokens fails.
@@ -88,3 +90,34 @@ def dead_letters(replayed: DataFrame, topic: str | Column, keep: tuple[str, ...]
         F.col("value").cast("string").alias("value"),
         *keep,
     )
+
+
+def batch_word_uses(messages: DataFrame, word: str = ERROR_WORD) -> DataFrame:
+    """(batch_ms, messages, uses): how many messages each batch has and how often they use `word`.
+
+    One row per batch and task is shuffled: the tokens are counted inside each message, and only
+    in those that hold the word's characters at all.
+    """
+    uses = F.size(F.filter(tokens("value"), lambda token: token == word))
+    uses = F.when(F.contains("value", F.lit(word)), uses).otherwise(0)
+    return messages.groupBy("batch_ms").agg(F.count("*").alias("messages"), F.sum(uses).alias("uses"))
+
+
+def failure_incidents(
+    messages: DataFrame, word: str = ERROR_WORD, min_count: int = ERROR_MIN_COUNT, span_ms: int = 86_400_000
+) -> DataFrame:
+    """Runs of failed batches with no sound batch between them.
+
+    Returns (first_batch_ms, last_batch_ms, batches, messages) per run. Times without records
+    don't end a run. The failed batches of a run share the last sound batch before them, which is
+    looked up within spans of `span_ms` and, over their edges, from one row per span.
+    """
+    failed = F.col("uses") >= min_count
+    batches = batch_word_uses(messages, word).withColumn("sound_ms", F.when(~failed, F.col("batch_ms")))
+    return (
+        max_before(batches, [], "batch_ms", "sound_ms", "since", span_ms)
+        .where("sound_ms is null").groupBy("since").agg(
+            F.min("batch_ms").alias("first_batch_ms"), F.max("batch_ms").alias("last_batch_ms"),
+            F.count("*").alias("batches"), F.sum("messages").alias("messages"),
+        ).drop("since")
+    )

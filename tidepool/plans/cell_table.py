@@ -277,3 +277,28 @@ def upsert_cells(spark: SparkSession, batch: DataFrame, table_path: str) -> Data
     current cells after the write. Writing the same batch again changes no current cell."""
     append_cells(batch, table_path)
     return cl.current_cells(read_cells(spark, table_path))
+
+
+def upload_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, new rows and cells still current of every uploaded file, once all are loaded."""
+    return cl.upload_audit(_roster(spark, root), _store(spark, root))
+
+
+_FILE_CELLS = " UNION ALL ".join(
+    f"SELECT source_file, encode(row_key) AS row_key, 'info' AS family, '{q}' AS qualifier, encode({q}) AS value, "
+    f"epoch_ms(loaded_at) AS version FROM accepted" for q in ("name", "gender", "age")
+)
+UPLOAD_AUDIT_SQL = (
+    f"WITH accepted AS ({_ACCEPTED}), written AS ({_FILE_CELLS}), "
+    "stored AS (SELECT row_key, family, qualifier, value, version FROM cell_store "
+    "UNION ALL SELECT row_key, family, qualifier, value, version FROM written), "
+    f"current AS ({_CURRENT.format(src='stored')}), "
+    "t AS (SELECT source_file, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS accepted, "
+    f"count(*) FILTER (WHERE reason IS NOT NULL) AS rejected FROM ({_PARSED}) GROUP BY source_file), "
+    "k AS (SELECT source_file, count(DISTINCT row_key) AS row_keys, count(DISTINCT row_key) FILTER "
+    "(WHERE encode(row_key) NOT IN (SELECT row_key FROM cell_store)) AS new_keys FROM accepted GROUP BY source_file), "
+    "l AS (SELECT source_file, count(DISTINCT (row_key, qualifier)) AS live_cells FROM written "
+    "SEMI JOIN current USING (row_key, family, qualifier, value, version) GROUP BY source_file) "
+    "SELECT source_file, lines, accepted, rejected, coalesce(row_keys, 0) AS row_keys, coalesce(new_keys, 0) AS new_keys, "
+    "coalesce(live_cells, 0) AS live_cells FROM t LEFT JOIN k USING (source_file) LEFT JOIN l USING (source_file)"
+)

@@ -12,7 +12,7 @@ from tidepool.operators import words as wd
 from tidepool.plans.sqltext import words
 from tidepool.session import new_run_dir
 from tidepool.sources import read_table
-from tidepool.sources.sinks import publish, stored
+from tidepool.sources.sinks import publish, stored_apart
 
 # Line batches are 1 s intervals of the arrival time, named by their end.
 LINE_BATCH_MS = 1_000
@@ -75,10 +75,9 @@ def split_line_quarantine(lines: DataFrame, max_chars: int = MAX_LINE_CHARS) ->
     return quarantined, tagged.where(F.col("reason").isNull()).drop("reason")
 
 
-def text_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Lost, blank and oversized lines with the reason."""
-    quarantined, _ = split_line_quarantine(_lines(spark, root))
-    return stored(quarantined, new_run_dir(spark, "line-quarantine"))
+def text_line_quarantine(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Lost, blank and oversized lines with the reason. All other lines go to a table of their own."""
+    return stored_apart(*split_line_quarantine(_lines(spark, root)), out_dir or new_run_dir(spark, "line-quarantine"))
 
 
 TEXT_LINE_QUARANTINE_SQL = (

@@ -4,8 +4,12 @@ retention, latest values and hourly roll-ups."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidepool.operators import messages as msg
 from tidepool.operators import metrics as mt
+from tidepool.operators import recovery as rec
+from tidepool.plans.sqltext import COUNTS, MESSAGES
 from tidepool.session import new_run_dir
 from tidepool.sources import read_table
 
@@ -38,8 +42,6 @@ METRIC_REGISTER_SQL = _REGISTERED
 def write_metrics(metrics: DataFrame, path: str) -> None:
     """Store registered metrics partitioned by hour of batch time, so reads by batch time prune
     folders and reads by name push down to the Parquet row groups."""
-    from pyspark.sql import functions as F
-
     from tidepool.functions import hour_of_batch_ms
 
     (
@@ -92,3 +94,27 @@ METRIC_HOURLY_ROLLUP_SQL = (
     "SELECT (floor((batch_ms - 1) / 3600000)::BIGINT) * 3600000 AS hour_ms, name, CAST(sum(value) AS BIGINT) AS total, "
     f"max(value) AS max_value, count(*) AS batches FROM ({_REGISTERED}) GROUP BY ALL"
 )
+
+
+def metric_pool_arrival_order(spark: SparkSession, root: str) -> DataFrame:
+    """What a pool of 100 batch times holds after all registrations, taken in arrival order."""
+    return mt.arrival_order_pool(read_table(spark, root, "counter_registrations"))
+
+
+def error_counter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Each batch's registered error counter beside the errors counted again from the topic."""
+    messages = msg.batched_messages(read_table(spark, root, "topic_records"))
+    recounts = rec.batch_word_uses(messages).select(
+        "batch_ms", (F.col("uses") >= rec.ERROR_MIN_COUNT).cast("bigint").alias("recounted")
+    )
+    return mt.counter_audit(registered(spark, root), recounts, RANGE_NAME)
+
+
+ERROR_COUNTER_AUDIT_SQL = (
+    f"WITH messages AS ({MESSAGES}), counts AS ({COUNTS}), "
+    "r AS (SELECT batch_ms, coalesce(n, 0) AS recounted FROM (SELECT DISTINCT batch_ms FROM messages) LEFT JOIN "
+    "(SELECT batch_ms, count(*) AS n FROM counts WHERE word = 'error' AND cnt >= 3 GROUP BY batch_ms) USING (batch_ms)), "
+    f"m AS (SELECT batch_ms, value AS registered FROM ({_REGISTERED}) WHERE name = '{RANGE_NAME}') "
+    "SELECT batch_ms, registered, recounted, CASE WHEN registered IS NULL THEN 'no_counter' WHEN recounted IS NULL "
+    "THEN 'no_records' WHEN registered = recounted THEN 'match' ELSE 'mismatch' END AS status FROM m FULL JOIN r USING (batch_ms)"
+)

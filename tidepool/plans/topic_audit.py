@@ -11,11 +11,12 @@ from tidepool.functions import hour_of_batch_ms
 from tidepool.operators import audit
 from tidepool.operators import messages as msg
 from tidepool.operators import recovery as rec
+from tidepool.operators import sessions
 from tidepool.operators import words as wd
 from tidepool.plans.sqltext import COUNTS, FAILED, MESSAGES, utf8_text, words
 from tidepool.session import new_run_dir
 from tidepool.sources import read_table
-from tidepool.sources.sinks import stored
+from tidepool.sources.sinks import stored_apart
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
@@ -123,10 +124,10 @@ OFFSET_GAPS_SQL = (
 )
 
 
-def message_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct records with a null, undecodable or blank body or an undecodable key, with the reason."""
-    quarantined, _ = audit.split_quarantine(_records(spark, root))
-    return stored(quarantined, new_run_dir(spark, "message-quarantine"))
+def message_quarantine(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct records with a null, undecodable or blank body or an undecodable key, with the reason.
+    All other records go to a table of their own."""
+    return stored_apart(*audit.split_quarantine(_records(spark, root)), out_dir or new_run_dir(spark, "message-quarantine"))
 
 
 MESSAGE_QUARANTINE_SQL = (
@@ -233,3 +234,30 @@ FAILED_BATCH_RATE_HOURLY_SQL = (
     "count(*) FILTER (WHERE batch_ms IN (SELECT batch_ms FROM failed)) / count(*) AS rate "
     "FROM (SELECT DISTINCT batch_ms FROM messages) GROUP BY 1"
 )
+
+
+def failure_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive failed batches, with the messages to replay for each."""
+    return rec.failure_incidents(_messages(spark, root).select("batch_ms", "value"))
+
+
+FAILURE_INCIDENTS_SQL = (
+    f"WITH messages AS ({MESSAGES}), counts AS ({COUNTS}), failed AS ({FAILED}), "
+    "b AS (SELECT batch_ms, count(*) AS messages, batch_ms IN (SELECT batch_ms FROM failed) AS failed FROM messages GROUP BY batch_ms), "
+    "r AS (SELECT *, count(*) FILTER (WHERE NOT failed) OVER (ORDER BY batch_ms) AS run FROM b) "
+    "SELECT min(batch_ms) AS first_batch_ms, max(batch_ms) AS last_batch_ms, count(*) AS batches, "
+    "CAST(sum(messages) AS BIGINT) AS messages FROM r WHERE failed GROUP BY run"
+)
+
+
+def key_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions of every message key, split by more than 30 minutes of silence."""
+    return sessions.key_sessions(_records(spark, root))
+
+
+KEY_SESSIONS_SQL = (
+    "WITH d AS (SELECT DISTINCT topic, \"partition\", \"offset\", key, \"timestamp\" AS t FROM topic_records WHERE key IS NOT NULL), "
+    "o AS (SELECT *, t - lag(t) OVER w > INTERVAL 30 MINUTE AS apart FROM d WINDOW w AS (PARTITION BY key ORDER BY t)), "
+    "s AS (SELECT *, count(*) FILTER (WHERE apart) OVER (PARTITION BY key ORDER BY t) AS session FROM o) "
+    "SELECT key, min(t) AS session_start, max(t) AS session_end, count(*) AS messages FROM s GROUP BY key, session"
+)

@@ -10,7 +10,7 @@ from tidepool.sources.schemas import (
     TOPIC_RECORDS,
     WORD_COUNTS,
 )
-from tidepool.sources.streams import line_stream, topic_stream
+from tidepool.sources.streams import line_stream, log_folder_stream, topic_stream
 from tidepool.sources.tables import read_table, stream_table, table_path
 
 __all__ = [
@@ -23,6 +23,7 @@ __all__ = [
     "TOPIC_RECORDS",
     "WORD_COUNTS",
     "line_stream",
+    "log_folder_stream",
     "read_table",
     "stream_table",
     "table_path",

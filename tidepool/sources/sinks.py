@@ -107,6 +107,13 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_apart(quarantined: DataFrame, passed: DataFrame, path: str) -> DataFrame:
+    """Write the rows that a check sets aside to `<path>/quarantined` and the others, unchanged, to
+    `<path>/passed`; returns the quarantined rows as written."""
+    stored(passed, f"{path}/passed")
+    return stored(quarantined, f"{path}/quarantined")
+
+
 def write_version(
     df: DataFrame,
     path: str,

@@ -38,3 +38,11 @@ def line_stream(spark: SparkSession, fmt: str = "text", options: dict[str, str]
         lines = reader.options(**{"lineSep": "\n", **(options or {})}).load()
         arrival = F.col("_metadata.file_modification_time")
     return lines.select(F.col("value").alias("line"), arrival.alias("received_at"))
+
+
+def log_folder_stream(spark: SparkSession, path: str, options: dict[str, str] | None = None) -> DataFrame:
+    """Lines of the text files that appear in the folders `hour=yyyy-MM-dd-HH` (UTC) of `path`, as
+    (`hour`, `line`). A line ends at LF, CR or CR LF."""
+    lines = spark.readStream.schema("value string, hour string").options(**(options or {})).text(path)
+    hour = F.to_timestamp(F.concat("hour", F.lit("+0000")), "yyyy-MM-dd-HHZ")
+    return lines.select(hour.alias("hour"), F.col("value").alias("line"))

@@ -94,15 +94,21 @@ class WordCountJob:
             write_version(saved, self.path("saved"), version, marker_col="word", batches=batches)
             if self.failed is not None:
                 self._dead_letter(batch, parts, touched, epoch_id)
-            preview = wd.batch_preview(counts, self.preview_rows).persist()
+            preview = wd.batch_preview(counts, self.preview_rows)
             write_version(preview, self.path("preview"), version, marker_col="word", batches=batches)
             if self.show_preview:
-                preview.orderBy("batch_ms", "rank").show(preview.count())
-            preview.unpersist()
+                self._print_preview(batch.sparkSession, version)
         finally:
             for table in (parts, touched, batch):
                 table.unpersist()
 
+    def _print_preview(self, spark: SparkSession, version: int) -> None:
+        """Print the stored previews of one trigger, fetched part by part: a trigger over many
+        batches never has them all on the driver."""
+        rows = spark.read.parquet(f"{self.path('preview')}/version={version}").where("word is not null")
+        for row in rows.orderBy("batch_ms", "rank").toLocalIterator():
+            print(row.batch_ms, row["rank"], row.word, row.cnt)
+
     def _with_earlier(self, rows: DataFrame, name: str, epoch_id: int, touched: DataFrame) -> DataFrame:
         """Keep the trigger's `rows` and return all triggers' rows of the `touched` batches.
 
