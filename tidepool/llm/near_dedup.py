@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm import hashing
@@ -77,52 +77,137 @@ def _postings(classes: DataFrame, run: int) -> DataFrame:
     return classes.select("set_id", "sketch").mapInArrow(post, "value long, set_id long")
 
 
-def _resemblance(a: np.ndarray, b: np.ndarray, retained: int | None = None) -> float:
-    """Jaccard similarity of two sorted sets, or its estimate from the sketch of their union."""
-    union, counts = np.unique(np.concatenate([a, b]), return_counts=True)
-    return float(np.mean(counts[:retained] == 2))
+def _least_share(percent: int, retained: int) -> float:
+    """Six standard errors below `percent`: what a sketch of `retained` values must at least agree
+    on. A pair that resembles each other by `percent` falls short once in a billion times."""
+    share = percent / 100
+    return share - 6 * (share * (1 - share) / retained) ** 0.5
 
 
-def _lists(classes: DataFrame, run: int) -> DataFrame:
-    """The inverted lists that hold more than one set."""
+def _meetings(classes: DataFrame, run: int) -> DataFrame:
+    """`leader` and `set_id`: the sets of each inverted list, gathered under one of them.
+
+    A list's leader is its set with the smallest identity. Sets that are alike share many lists,
+    and most of these have the same leader, so they meet under a few leaders and not in every
+    list. All sets under a leader share a list with it: unlike sets are not chained together.
+    """
     postings = _postings(classes, run)
-    shared = postings.groupBy("value").agg(F.count("*").alias("n")).filter("n > 1").select("value")
-    return saved(classes.sparkSession, postings.join(shared, "value"), "lists")
+    leaders = postings.groupBy("value").agg(F.min("set_id").alias("leader"), F.count("*").alias("n")).filter("n > 1")
+    met = postings.join(leaders.select("value", "leader"), "value").select("leader", "set_id").distinct()
+    return saved(classes.sparkSession, met, "meetings")
+
+
+def _near_leader(meetings: DataFrame, classes: DataFrame, retained: int, least: float) -> DataFrame:
+    """Pairs of a set and its leader whose union sketch estimates at least `least`."""
+    def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = []
+            for a, b in zip(batch.column("sketch_a").to_pylist(), batch.column("sketch_b").to_pylist()):
+                values = np.concatenate([np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)])
+                near.append(np.mean(np.unique(values, return_counts=True)[1][:retained] == 2) >= least)
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    side = lambda name: classes.select(F.col("set_id").alias(name), F.col("sketch").alias(f"sketch_{name}"))
+    pairs = meetings.filter("leader != set_id").select(F.col("leader").alias("a"), F.col("set_id").alias("b"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "sketch_a", "sketch_b").mapInArrow(
+        estimate, "a long, b long"
+    )
 
 
-def _candidates(
-    lists: DataFrame, order: list[str], seeds: range, classes: DataFrame, retained: int, least: float
+def _overlaps(sets: list[np.ndarray], often: int = 16) -> np.ndarray:
+    """How many values each two sets have in common."""
+    n, hashes, owners = len(sets), np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    order = np.argsort(hashes, kind="stable")
+    hashes, owners = hashes[order], owners[order]
+    columns = np.cumsum(np.diff(hashes, prepend=hashes[:1]) != 0)
+    holders = np.bincount(columns)[columns]
+    # The holders of a value lie side by side. Those of rare ones are paired by their distance.
+    rare, rare_owners = columns[holders <= often], owners[holders <= often]
+    pairs = [np.zeros(0, dtype=np.int64)]
+    for apart in range(1, often):
+        same = np.flatnonzero(rare[apart:] == rare[:-apart])
+        pairs.append(rare_owners[same] * n + rare_owners[same + apart])
+    shared = np.bincount(np.concatenate(pairs), minlength=n * n).reshape(n, n).astype(np.float32)
+    shared += shared.T
+    columns, owners = np.unique(columns[holders > often], return_inverse=True)[1], owners[holders > often]
+    for low in range(0, int(columns.max(initial=-1)) + 1, 2048):
+        begin, end = np.searchsorted(columns, [low, low + 2048])
+        holds = np.zeros((n, 2048), dtype=np.float32)
+        holds[owners[begin:end], columns[begin:end] - low] = 1
+        shared += holds @ holds.T
+    return shared
+
+
+def _links_between(
+    meetings: DataFrame, roots: DataFrame, texts: DataFrame, words: int, percent: int, retained: int, every: bool,
+    block: int, known: int = 256,
 ) -> DataFrame:
-    """Pairs of sets that share a list and whose union sketch estimates at least `least`.
+    """Pairs of sets with different roots that may be links, from comparing all sets under a leader.
 
-    A list is not expanded into pairs: its sets meet a few of them, the first in the random order
-    of the columns `order` that each of the `seeds` gives. Sets of one `root` are connected already
-    and skipped, and so are lists that hold no other.
+    The sets under a leader are dealt into blocks of about `block`, and every two blocks meet in
+    one group. Sketches of `retained` values choose the pairs to look at, the `known` smallest
+    values of each set judge them. That settles sets of no more values (`whole`), and then one link
+    of each two roots is enough. Of the other pairs, the likeliest of each two roots is given, with
+    `more` if there are others, or `every` one.
     """
-    drawn = [F.min_by(F.struct("set_id", "root"), F.xxhash64(*order, F.lit(seed))) for seed in seeds]
-    chosen = (
-        lists.groupBy("value")
-        .agg(F.array_distinct(F.array(*drawn)).alias("chosen"), (F.min("root") < F.max("root")).alias("apart"))
-        .filter("apart").select("value", F.explode("chosen").alias("other"))
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in hashing.slices(batches):
+            sets = list(_shingle_sets([t.encode() for t in batch.column("text").to_pylist()], words))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("set_id"), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([s[:known].tobytes() for s in sets], pa.binary())], names=["set_id", "size", "values"],
+            )
+
+    def compare(group: pa.Table) -> pa.Table:
+        nodes, roots, sizes = (group.column(name).to_numpy() for name in ("set_id", "root", "size"))
+        sets = [np.frombuffer(data, dtype=np.uint64) for data in group.column("values").to_pylist()]
+
+        def alike(rows: np.ndarray, kept: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """Pairs of the sets `rows` with different roots, and the share of their values they agree on."""
+            shared = _overlaps([sets[i][:kept] for i in rows])
+            lengths = np.minimum(sizes[rows], kept)
+            share = shared / np.maximum(lengths[:, None], lengths)
+            a, b = np.nonzero((share >= _least_share(percent, kept)) & (roots[rows][:, None] < roots[rows]))
+            return rows[a], rows[b], shared[a, b]
+
+        a, b, _ = alike(np.arange(len(sets)), retained)
+        if len(a):
+            a, b, shared = alike(np.unique([a, b]), known)
+            whole = np.maximum(sizes[a], sizes[b]) <= known
+            linked = 100 * shared >= percent * (sizes[a] + sizes[b] - shared)
+            a, b, whole, shared = (x[~whole | linked] for x in (a, b, whole, shared))
+            order = np.lexsort([-shared, ~whole, roots[b], roots[a]])
+            a, b, whole = a[order], b[order], whole[order]
+        else:
+            whole = np.zeros(0, dtype=bool)
+        first = np.ones(len(a), dtype=bool)
+        first[1:] = (roots[a][1:] != roots[a][:-1]) | (roots[b][1:] != roots[b][:-1])
+        settled = whole[first][np.cumsum(first) - 1]
+        more = ~first & ~settled
+        chosen = first | (more & every)
+        return pa.table({
+            "leader": np.full(chosen.sum(), group.column("leader")[0].as_py()), "a": nodes[a[chosen]],
+            "b": nodes[b[chosen]], "whole": whole[chosen], "more": np.full(chosen.sum(), more.any() and not every),
+        })
+
+    rooted = meetings.join(roots.select(F.col("node").alias("set_id"), "root"), "set_id", "left").withColumn(
+        "root", F.coalesce("root", "set_id")
     )
-    pairs = (
-        lists.join(chosen, "value").filter(F.col("root") != F.col("other.root"))
-        .select(F.least("set_id", "other.set_id").alias("one"), F.greatest("set_id", "other.set_id").alias("other"))
-        .distinct()
+    apart = rooted.groupBy("leader").agg(
+        F.ceil(F.count("*") / block).alias("blocks"), (F.min("root") < F.max("root")).alias("apart")
+    ).filter("apart").select("leader", "blocks")
+    spark = meetings.sparkSession
+    members = saved(spark, rooted.join(apart, "leader"), "members")
+    values = saved(spark, texts.join(members.select("set_id").distinct(), "set_id").select("set_id", "text").mapInArrow(
+        sketch, "set_id long, size long, values binary"
+    ), "values")
+    dealt = members.select(
+        "leader", "set_id", "root", F.pmod(F.xxhash64("set_id"), "blocks").alias("own"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"),
     )
-    side = lambda name: classes.select(F.col("set_id").alias(name), F.col("sketch").alias(f"sketch_{name}"))
-
-    def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near = [
-                _resemblance(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), retained) >= least
-                for a, b in zip(batch.column("sketch_one").to_pylist(), batch.column("sketch_other").to_pylist())
-            ]
-            yield batch.select(["one", "other"]).filter(pa.array(near, pa.bool_())).rename_columns(["a", "b"])
-
-    return pairs.join(side("one"), "one").join(side("other"), "other").select(
-        "one", "other", "sketch_one", "sketch_other"
-    ).mapInArrow(estimate, "a long, b long")
+    return dealt.join(values, "set_id").groupBy(
+        "leader", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
+    ).applyInArrow(compare, "leader long, a long, b long, whole boolean, more boolean")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -148,80 +233,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     )
 
 
-def _families(classes: DataFrame, least: float) -> DataFrame:
-    """`set_id`, `root` and `family` of all sets that may resemble one of another root.
-
-    Two such sets share at least `least` of their sketches, in values that several roots hold.
-    So they also share one of the values that remain of either when its most frequent ones, one
-    less than that number, are left out. Sets that meet in what remains form a family.
-    """
-    spark, own = classes.sparkSession, Window.partitionBy("set_id")
-    needed = F.ceil(F.length("sketch") / 8 * least).alias("needed")
-    held = saved(spark, _postings(classes, 1).join(classes.select("set_id", "root", needed), "set_id"), "held-values")
-    several = held.groupBy("value").agg(
-        F.count("*").alias("n"), (F.min("root") < F.max("root")).alias("apart")
-    ).filter("apart").select("value", "n")
-    rarest = saved(spark, held.join(several, "value").select(
-        "set_id", "root", "value", (F.count("*").over(own) - F.col("needed") + 1).alias("n_rarest"),
-        F.row_number().over(own.orderBy("n", "value")).alias("place"),
-    ).filter("place <= n_rarest").select("set_id", "root", "value"), "rarest-values")
-    met = rarest.groupBy("value").agg((F.min("root") < F.max("root")).alias("apart")).filter("apart").select("value")
-    links = rarest.join(met, "value").select(F.col("set_id").alias("a"), F.col("value").alias("b"))
-    families = connected_components(spark, links).select(F.col("node").alias("set_id"), F.col("root").alias("family"))
-    return saved(spark, families.join(rarest.select("set_id", "root").distinct(), "set_id"), "families")
-
-
-def _links_between(families: DataFrame, texts: DataFrame, words: int, percent: int, block: int) -> DataFrame:
-    """Links between sets of different roots, from comparing all full sets of each family.
-
-    A family is dealt into blocks of about `block` sets, and every two blocks meet in one group.
-    """
-    def compare(group: pa.Table) -> pa.Table:
-        nodes, roots = (group.column(name).to_numpy() for name in ("set_id", "root"))
-        _, numbers, members = np.unique(roots, return_inverse=True, return_counts=True)
-        # Of two sets with different roots, one at least is outside the largest.
-        rows = np.flatnonzero(numbers != np.argmax(members))
-        a = b = rows[:0]
-        if len(rows):
-            sets = list(_shingle_sets([t.encode() for t in group.column("text").to_pylist()], words))
-            sizes = np.array([len(s) for s in sets])
-            hashes, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-            order = np.argsort(hashes, kind="stable")
-            hashes, owners = hashes[order], owners[order]
-            columns = np.cumsum(np.diff(hashes, prepend=hashes[:1]) != 0)
-            often = np.bincount(columns)[columns] > 1
-            owners, columns = owners[often], np.unique(columns[often], return_inverse=True)[1]
-            shared = np.zeros((len(rows), len(sets)), dtype=np.float32)
-            for low in range(0, int(columns.max(initial=-1)) + 1, 2048):
-                begin, end = np.searchsorted(columns, [low, low + 2048])
-                holds = np.zeros((len(sets), 2048), dtype=np.float32)
-                holds[owners[begin:end], columns[begin:end] - low] = 1
-                shared += holds[rows] @ holds.T
-            shared = shared.astype(np.int64)
-            near = 100 * shared >= percent * (sizes[rows][:, None] + sizes - shared)
-            a, b = np.nonzero(near & (numbers[rows][:, None] != numbers))
-            a = rows[a]
-            # One link joins two roots.
-            pairs = np.sort(np.stack([numbers[a], numbers[b]], axis=1), axis=1)
-            first = np.unique(pairs, axis=0, return_index=True)[1]
-            a, b = a[first], b[first]
-        return pa.table({"a": nodes[a], "b": nodes[b]})
-
-    sizes = families.groupBy("family").agg(
-        F.ceil(F.count("*") / block).alias("blocks"), (F.min("root") < F.max("root")).alias("apart")
-    ).filter("apart").select("family", "blocks")
-    dealt = families.join(sizes, "family").select(
-        "set_id", "root", "family", F.pmod(F.xxhash64("set_id"), "blocks").alias("own"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"),
-    )
-    return dealt.join(texts, "set_id").groupBy(
-        "family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
-    ).applyInArrow(compare, "a long, b long")
-
-
 def near_duplicate_groups(
-    documents: DataFrame, words: int = 5, percent: int = 80, retained: int = 64, run: int = 3, least: float = 0.5,
-    block: int = 200,
+    documents: DataFrame, words: int = 5, percent: int = 80, retained: int = 64, run: int = 3, block: int = 1000,
 ) -> DataFrame:
     """Group documents linked by shingle sets with 100 * intersection >= `percent` * union.
 
@@ -232,38 +245,34 @@ def near_duplicate_groups(
 
     Documents of equal sets form one class, and only classes are compared. Of each, the
     `retained` smallest hashes are kept. Runs of them head inverted lists that propose pairs,
-    the sketch of the union drops those estimated below `least`, and the full sets decide.
-    The first pass compares all sets of a list with the same partner, which joins large groups at
-    once; the second draws partners for each list anew, for sets that are still apart. What these
-    leave apart is then compared in full: all sets that share enough of their sketches with sets
-    of other groups, in blocks of `block`.
+    the sketch of the union drops those too far apart, and the full sets decide. First each set
+    meets only the leader of its lists, which joins large groups at once. Then all sets under a
+    leader that are still apart are compared with each other, by sketches in blocks of `block`.
     """
-    spark = documents.sparkSession
+    spark, least = documents.sparkSession, _least_share(percent, retained)
     sketches = saved(spark, _sketches(documents, words, retained), "sketches")
-    with_set = sketches.filter("set_id is not null")
-    classes = with_set.groupBy("set_id").agg(
+    classes = saved(spark, sketches.filter("set_id is not null").groupBy("set_id").agg(
         F.min("id").alias("first_id"), F.min_by("text_key", "id").alias("text_key"), F.first("sketch").alias("sketch")
+    ), "classes")
+    meetings = _meetings(classes, run)
+    named = classes.join(meetings.select("set_id").distinct(), "set_id").select(
+        "set_id", F.col("first_id").alias("id"), "text_key"
     )
-    lists = _lists(classes, run)
-    named = lists.select("set_id").distinct()
-    texts = saved(spark, text_rows(documents).dropDuplicates(KEY).join(
-        classes.join(named, "set_id").select("set_id", F.col("first_id").alias("id"), "text_key"), KEY
-    ).select("set_id", "text"), "compared-texts")
-    roots, links = lists.select(F.col("set_id").alias("node"), F.col("set_id").alias("root")).distinct(), None
-    for order, seeds in ((["set_id"], range(1)), (["set_id", "value"], range(2))):
-        rooted = lists.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-            "value", "set_id", F.coalesce("root", "set_id").alias("root")
-        )
-        pairs = saved(spark, _candidates(rooted, order, seeds, classes, retained, least), "candidates")
-        confirmed = saved(spark, _confirmed(pairs, texts, words, percent), "confirmed")
-        links = confirmed if links is None else links.union(confirmed)
+    texts = saved(spark, text_rows(documents).join(named, KEY).dropDuplicates(["set_id"]).select("set_id", "text"), "texts")
+    pairs = saved(spark, _near_leader(meetings, classes, retained, least), "candidates")
+    links = saved(spark, _confirmed(pairs, texts, words, percent), "confirmed")
+    for every in (False, True):
         roots = connected_components(spark, links)
-    apart = classes.join(named, "set_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "set_id", "sketch", F.coalesce("root", "set_id").alias("root")
-    )
-    remaining = saved(spark, _links_between(_families(apart, least), texts, words, percent, block), "remaining-links")
-    if not remaining.isEmpty():
-        roots = connected_components(spark, links.union(remaining))
+        found = saved(
+            spark, _links_between(meetings, roots, texts, words, percent, retained, every, block), "possible-links"
+        )
+        undecided = found.filter("not whole").select("a", "b").distinct()
+        confirmed = saved(spark, _confirmed(undecided, texts, words, percent), "confirmed")
+        links = links.union(found.filter("whole").select("a", "b")).union(confirmed)
+        meetings = meetings.join(found.filter("more").select("leader").distinct(), "leader", "left_semi")
+        if meetings.isEmpty():
+            break
+    roots = connected_components(spark, links)
     members = classes.select("set_id", "first_id").join(
         roots.withColumnRenamed("node", "set_id"), "set_id", "left"
     ).select("set_id", "first_id", F.coalesce("root", "set_id").alias("root"))
