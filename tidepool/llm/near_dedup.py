@@ -140,7 +140,7 @@ def _overlaps(sets: list[np.ndarray], often: int = 16) -> np.ndarray:
 
 def _links_between(
     meetings: DataFrame, roots: DataFrame, texts: DataFrame, words: int, percent: int, retained: int, every: bool,
-    block: int, known: int = 256,
+    block: int, known: int = 512,
 ) -> DataFrame:
     """Pairs of sets with different roots that may be links, from comparing all sets under a leader.
 
