@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidepool.llm.decontamination import find_benchmark_matches
 from tidepool.llm.line_dedup import drop_shared_lines
+from tidepool.llm.merge_encoding import decode_documents, encode_documents
 from tidepool.llm.near_dedup import near_duplicate_groups
 from tidepool.llm.packing import pack_documents
 from tidepool.llm.passage_dedup import drop_repeated_passages
@@ -23,6 +24,7 @@ from tidepool.llm.secrets import BASE_KINDS, find_secrets
 from tidepool.llm.spans import as_text, of_kinds
 from tidepool.llm.suffix_dedup import drop_repeated_strings
 from tidepool.llm.token_counts import count_tokens
+from tidepool.llm.whitening import fit_whitening, whiten
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -108,3 +110,25 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return groups.select(
         _id("id"), "n_shingles", _id("component_id"), (F.col("id") == F.col("component_id")).alias("kept")
     )
+
+
+def encoded_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The token ids of every document, the text they decode to, and whether the library agrees."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = encode_documents(_documents(spark, root), model).select(
+        F.col("document.doc_id").alias("doc_id"), "n_tokens", "ids", "agrees"
+    )
+    return decode_documents(encoded, model).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"), "agrees"
+    )
+
+
+def embedding_whitening(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the eight directions of largest variance, scaled to variance 1."""
+    embeddings = spark.read.parquet(f"{root}/embeddings.parquet").select("vec_id", "embedding")
+    fitted = fit_whitening(embeddings)
+    shares = F.lit([float(share) for share in fitted.explained] if fitted else [0.0])
+    return whiten(embeddings, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.n if fitted else 0).cast("long").alias("n"), "deviation",
+        "whitened", F.get(shares, F.col("at")).alias("explained"), F.lit(fitted.identity_error if fitted else 0.0).alias("identity_error"),
+    )
