@@ -25,11 +25,12 @@ def test_equals_the_library(encoding):
     rng = np.random.default_rng(3)
     letters = list("aaeeiottnsr  ▁.,é漢\n😀TH'1")
     texts = TEXTS + ["".join(rng.choice(letters, int(rng.integers(1, 60)))) for _ in range(2000)]
-    for text, want in zip(texts, encoding.model.encode(texts, add_bos=True, add_eos=True)):
-        ids = encoding.encode(text)
-        assert np.frombuffer(ids, "<u4").tolist() == want, text
-        assert encoding._merge("▁" + text.replace(" ", "▁")) == ids[4:-4] or not text
-        assert encoding.decode(ids) == encoding.model.decode(want)
+    ids, agrees = encoding.encode(texts)
+    for text, own, want in zip(texts, ids, encoding.model.encode(texts, add_bos=True, add_eos=True)):
+        assert np.frombuffer(own, "<u4").tolist() == want, text
+        assert encoding._merge("▁" + text.replace(" ", "▁")) == own[4:-4] or not text
+        assert encoding.decode(own) == encoding.model.decode(want)
+    assert all(agrees)
 
 
 def test_decodes_any_ids_like_the_library(encoding):

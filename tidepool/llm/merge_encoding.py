@@ -12,7 +12,6 @@ import codecs
 import heapq
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +31,11 @@ class MergeEncoding:
     """The pieces of a sentencepiece model file of merge type, with byte fallback.
 
     Ids are bytes, four per id, lowest first. If no piece joins another character to a following
-    space mark, no merge can cross from one word to the next, and a bounded number of words is
-    remembered.
+    space mark, no merge can cross from one word to the next. Then each word is encoded once and
+    remembered, up to `remembered` words; otherwise a text counts as one word.
     """
 
-    def __init__(self, model_file: str, remembered: int = 1 << 18):
+    def __init__(self, model_file: str, remembered: int = 1 << 19):
         self.model = model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         packed = [number.to_bytes(4, "little") for number in range(model.get_piece_size())]
         self.pieces, self.surfaces = {}, []
@@ -52,7 +51,7 @@ class MergeEncoding:
         self.bytes = [packed[model.piece_to_id(f"<0x{byte:02X}>")] for byte in range(256)]
         self.begin, self.end = packed[model.bos_id()], packed[model.eos_id()]
         self.splits = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.pieces)
-        self.encode_word = lru_cache(remembered)(self._merge)
+        self.words, self.wrong, self.remembered = {}, set(), remembered
 
     def _merge(self, word: str) -> bytes:
         pieces, symbols, last = self.pieces, list(word), len(word) - 1
@@ -82,15 +81,27 @@ class MergeEncoding:
             pieces[s][1] if s in pieces else b"".join(self.bytes[byte] for byte in s.encode()) for s in symbols if s
         )
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text between those of its begin and end. Spaces become marks, with one in front."""
-        if not text:
-            return self.begin + self.end
-        marked = SPACE + text.replace(" ", SPACE)
-        if not self.splits:
-            return self.begin + self._merge(marked) + self.end
-        words = (self.encode_word(word) if len(word) < 100 else self._merge(word) for word in _WORDS.findall(marked))
-        return b"".join([self.begin, *words, self.end])
+    def encode(self, texts: list[str]) -> tuple[list[bytes], list[bool]]:
+        """The ids of each text between those of its begin and end, and whether the library agrees.
+
+        Spaces become marks, with one in front. Every word that is new is also encoded by the
+        library, all those of the batch at once.
+        """
+        marked = [SPACE + text.replace(" ", SPACE) if text else "" for text in texts]
+        split = [_WORDS.findall(text) if self.splits else [text] * bool(text) for text in marked]
+        if len(self.words) > self.remembered:
+            self.words, self.wrong = {}, set()
+        new = list(set().union(*split).difference(self.words))
+        for word, theirs in zip(new, self.model.encode([word[1:] for word in new], num_threads=1)):
+            self.words[word] = ids = self._merge(word)
+            if ids != np.array(theirs, dtype="<u4").tobytes() and word != SPACE:
+                self.wrong.add(word)
+        ids = [b"".join([self.begin, *map(self.words.__getitem__, words), self.end]) for words in split]
+        agrees = [self.wrong.isdisjoint(words) for words in split]
+        for word in new:
+            if len(word) > 100:
+                del self.words[word]
+        return ids, agrees
 
     def decode(self, ids: bytes) -> str:
         """The text of some ids, without the space in front. Bytes that are no UTF-8 become U+FFFD."""
@@ -106,8 +117,8 @@ def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
     """`document` (the input row), `n_tokens`, `ids` and `agrees` for every row with a `text`.
 
     `ids` holds four bytes per token, lowest first, from the begin to the end token. `agrees` says
-    whether the sentencepiece library, run over the same batch, gives the same ids. A null or empty
-    text has only the begin and end token.
+    whether the sentencepiece library gives the same ids for all its words. A null or empty text has
+    only the begin and end token.
     """
     rows = _with_rows(documents)
 
@@ -115,9 +126,7 @@ def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
         encoding = MergeEncoding(model_file)
         for batch in slices(batches):
             texts = [text or "" for text in batch.column("text").to_pylist()]
-            ids = [encoding.encode(text) for text in texts]
-            library = encoding.model.encode(texts, add_bos=True, add_eos=True, num_threads=1)
-            agrees = [own == np.array(theirs, dtype="<u4").tobytes() for own, theirs in zip(ids, library)]
+            ids, agrees = encoding.encode(texts)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("document"), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()),
                  pa.array(agrees, pa.bool_())], names=["document", "n_tokens", "ids", "agrees"],
