@@ -145,45 +145,57 @@ def _distances(features: DataFrame, estimates: DataFrame) -> DataFrame:
 
 
 def _robust_estimates(spark: SparkSession, features: DataFrame, share: float, steps: int) -> DataFrame:
-    """Minimum-covariance-determinant estimates of centre and scatter for each group of peers.
+    """Minimum-covariance-determinant estimates of centre `m_i` and scatter `c_i_j` for each group of
+    `n` peers.
 
     Starts from medians and quartile ranges. Each step keeps the `share` of documents nearest
     to the centre and takes mean and covariance from them alone, which never raises the
     determinant. As the nearest spread less than all, their covariance is scaled to that of a
     normal distribution. Every aggregate is a bounded sketch or a sum, so a group of any size is
-    combined inside tasks first.
+    combined inside tasks first. The tables with one row per group are written, so that Spark
+    knows their size and sends them to the documents where it is small.
     """
     n = len(FEATURES)
     scale = share / _chi_square_share(_chi_square_quantile(share, n), n + 2)
     quartiles = features.groupBy("peers").agg(
         *[F.percentile_approx(x, [0.25, 0.5, 0.75]).alias(f"q_{i}") for i, x in enumerate(FEATURES)]
     )
-    estimates = _with_whitening(quartiles.select(
+    estimates = quartiles.select(
         "peers",
         *[F.col(f"q_{i}")[1].alias(f"m_{i}") for i in range(n)],
         *[
             (((F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0]) / 1.349) ** 2 if i == j else F.lit(0.0)).alias(f"c_{i}_{j}")
             for i in range(n) for j in range(i + 1)
         ],
-    ))
+    )
     for _ in range(steps):
-        estimates = saved(spark, estimates, "peer-estimates")
-        distances = _distances(features, estimates)
-        nearest = distances.groupBy("peers").agg(F.percentile_approx("distance", share).alias("radius"))
-        estimates = _with_whitening(
-            distances.join(nearest, "peers").filter("distance <= radius").groupBy("peers").agg(
-                *[F.avg(x).alias(f"m_{i}") for i, x in enumerate(FEATURES)],
-                *[
-                    (scale * F.covar_pop(FEATURES[i], FEATURES[j])).alias(f"c_{i}_{j}")
-                    for i in range(n) for j in range(i + 1)
-                ],
-            )
+        distances = _distances(features, saved(spark, _with_whitening(estimates), "peer-estimates"))
+        nearest = saved(spark, distances.groupBy("peers").agg(
+            F.percentile_approx("distance", share).alias("radius"), F.count("*").alias("n")
+        ), "peer-radii")
+        estimates = distances.join(nearest, "peers").filter("distance <= radius").groupBy("peers").agg(
+            F.first("n").alias("n"), *[F.avg(x).alias(f"m_{i}") for i, x in enumerate(FEATURES)],
+            *[
+                (scale * F.covar_pop(FEATURES[i], FEATURES[j])).alias(f"c_{i}_{j}")
+                for i in range(n) for j in range(i + 1)
+            ],
         )
     return saved(spark, estimates, "peer-estimates")
 
 
+def _pulled_to_language(estimates: DataFrame, sources: DataFrame, prior: int) -> DataFrame:
+    """The estimates of each source, averaged with those of its language, which weigh as much as
+    `prior` documents of the source."""
+    weight = F.col("n") / (F.col("n") + prior)
+    values = [c for c in estimates.columns if c not in ("peers", "n")]
+    general = estimates.select(F.col("peers").alias("language"), *[F.col(c).alias(f"general_{c}") for c in values])
+    return estimates.join(sources, "peers").join(general, "language").select(
+        "peers", *[(weight * F.col(c) + (1 - weight) * F.col(f"general_{c}")).alias(c) for c in values]
+    )
+
+
 def quality_report(
-    documents: DataFrame, ordinary: float = 0.999, share: float = 0.75, steps: int = 3, min_peers: int = 100
+    documents: DataFrame, ordinary: float = 0.999, share: float = 0.75, steps: int = 3, prior: int = 100
 ) -> DataFrame:
     """Statistics and verdict of every document: `doc_id`, its key, the statistics, `base_failed`, `kept`.
 
@@ -191,8 +203,9 @@ def quality_report(
     repeated 3-word windows. Any other is compared with its peers, the documents of its
     language and source (null is a value of its own): it is rejected if its transformed
     statistics lie further from their robust centre, in squared Mahalanobis distance, than the
-    share `ordinary` of normally distributed ones would. Sources with fewer than `min_peers` documents of a language are judged together
-    as one group of that language. Documents that fail outright take no part in the estimates.
+    share `ordinary` of normally distributed ones would. Centre and scatter of a source lean
+    towards those of its language, which count like `prior` more documents: the smaller a source,
+    the more. Documents that fail outright take no part in the estimates.
     """
     spark, cutoff = documents.sparkSession, _chi_square_quantile(ordinary, len(FEATURES))
     words, repeats = F.col("statistics.n_words"), F.col("statistics.n_repeat_words")
@@ -202,17 +215,17 @@ def quality_report(
         F.coalesce(F.col("document.source").cast("string"), F.lit("\0")).alias("source"),
         text_statistics(F.col("document.text")).alias("statistics"),
     ).withColumn("base_failed", (words < 50) | (100 * repeats > 50 * words)), "text-statistics")
-    sizes = measured.filter("not base_failed").groupBy("lang", "source").agg(F.count("*").alias("n_peers"))
-    grouped = measured.join(sizes, ["lang", "source"], "left").select(
-        *measured.columns,
-        F.when(F.col("n_peers") >= min_peers, F.to_json(F.struct("lang", "source")))
-        .otherwise(F.to_json(F.struct("lang"))).alias("peers"),
-        *[x.alias(name) for x, name in zip(_features(F.col("statistics")), FEATURES)],
-    )
+    grouped = measured.withColumns({
+        "peers": F.to_json(F.struct("lang", "source")), "language": F.to_json(F.struct("lang")),
+        **{name: x for x, name in zip(_features(F.col("statistics")), FEATURES)},
+    })
+    candidates = grouped.filter("not base_failed")
     estimates = _robust_estimates(
-        spark, grouped.filter("not base_failed").select("peers", *FEATURES), share, steps
+        spark, candidates.select(F.explode(F.array("peers", "language")).alias("peers"), *FEATURES), share, steps
     )
-    judged = _distances(grouped.filter("not base_failed"), estimates)
+    sources = candidates.select("peers", "language").distinct()
+    leaning = saved(spark, _with_whitening(_pulled_to_language(estimates, sources, prior)), "peer-estimates")
+    judged = _distances(candidates, leaning)
     failed = grouped.filter("base_failed").withColumn("distance", F.lit(None).cast("double"))
     return judged.unionByName(failed).select(
         "doc_id", *KEY, "statistics.*", "base_failed",
