@@ -255,12 +255,11 @@ def near_duplicate_groups(
         F.min("id").alias("first_id"), F.min_by("text_key", "id").alias("text_key"), F.first("sketch").alias("sketch")
     ), "classes")
     meetings = _meetings(classes, run)
-    # Written first, so that Spark knows their size and need not shuffle all texts where they are few.
-    named = saved(spark, classes.join(meetings.select("set_id").distinct(), "set_id").select(
-        "set_id", F.col("first_id").alias("id"), "text_key"
-    ), "compared-sets")
+    # Most documents share no list. What follows reads only those that do.
+    compared = saved(spark, classes.join(meetings.select("set_id").distinct(), "set_id"), "compared-sets")
+    named = compared.select("set_id", F.col("first_id").alias("id"), "text_key")
     texts = saved(spark, text_rows(documents).join(named, KEY).dropDuplicates(["set_id"]).select("set_id", "text"), "texts")
-    pairs = saved(spark, _near_leader(meetings, classes, retained, least), "candidates")
+    pairs = saved(spark, _near_leader(meetings, compared, retained, least), "candidates")
     links = saved(spark, _confirmed(pairs, texts, words, percent), "confirmed")
     for every in (False, True):
         roots = connected_components(spark, links)
