@@ -8,6 +8,7 @@ CASES = [
     (q.resume_offsets, q.RESUME_OFFSETS_SQL),
     (q.commit_anomalies, q.COMMIT_ANOMALIES_SQL),
     (q.topic_resume_after_stop, q.TOPIC_RESUME_AFTER_STOP_SQL),
+    (q.processing_delay, q.PROCESSING_DELAY_SQL),
 ]
 
 

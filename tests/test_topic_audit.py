@@ -19,6 +19,7 @@ CASES = [
     (q.failed_batch_rate_hourly, q.FAILED_BATCH_RATE_HOURLY_SQL),
     (q.failure_incidents, q.FAILURE_INCIDENTS_SQL),
     (q.key_sessions, q.KEY_SESSIONS_SQL),
+    (q.payment_event_trace, q.PAYMENT_EVENT_TRACE_SQL),
 ]
 
 

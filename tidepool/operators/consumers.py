@@ -1,11 +1,12 @@
-"""Consumer-group positions over the topic log: lag, restart positions and commit audits."""
+"""Consumer-group positions over the topic log: lag, delays, restart positions and commit audits."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions import truncate_ms
+from tidepool.operators.messages import dedup_records
 from tidepool.operators.ordered import OFFSET_BUCKET, bucket_of, previous_in_order
 
 PARTITION_KEY = ["topic", "partition"]
@@ -134,3 +135,62 @@ def records_to_resume(records: DataFrame, commits: DataFrame, group_id: str) ->
         .where(F.col("offset") >= F.col("position"))
         .select("topic", "partition", "offset", "timestamp", "key", "value")
     )
+
+
+def _completed(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """Every distinct record for every group with a commit on its partition, with `done_at`: the
+    earliest commit, not before the record's own time, of a position beyond it (null: none yet).
+
+    Commits are gathered by hour. A record looks into its own hour and, if that has none, into the
+    first later hour whose greatest position lies beyond it; a list of one entry an hour tells which.
+    """
+    keys = ["group_id", *PARTITION_KEY]
+    hour = lambda at: truncate_ms(F.unix_millis(at), 3_600_000)
+    hourly = commits.groupBy(*keys, hour("committed_at").alias("hour")).agg(
+        F.max("committed_offset").alias("top"),
+        F.array_sort(F.collect_set(F.struct("committed_at", "committed_offset"))).alias("made"),
+    )
+    hours = hourly.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("hour", "top"))).alias("hours"))
+    later = F.filter("hours", lambda h: (h["hour"] > F.col("hour")) & (h["top"] > F.col("offset")))
+    waiting = (
+        dedup_records(records.select(*PARTITION_KEY, "offset", "timestamp"))
+        .withColumn("hour", hour("timestamp")).join(hours, PARTITION_KEY)
+        .withColumn("later", F.get(later, F.lit(0))["hour"]).drop("hours")
+    )
+    own = hourly.select(*keys, "hour", F.col("made").alias("own"))
+    after = hourly.select(*keys, F.col("hour").alias("later"), F.col("made").alias("after"))
+    beyond = lambda made: F.get(F.filter(made, lambda c: (c["committed_offset"] > F.col("offset")) & (
+        c["committed_at"] >= F.col("timestamp"))), F.lit(0))["committed_at"]
+    return waiting.join(own, [*keys, "hour"], "left").join(after, [*keys, "later"], "left").select(
+        *keys, "timestamp", F.coalesce(beyond("own"), beyond("after")).alias("done_at")
+    )
+
+
+def processing_delay(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per group and partition: its `records`, those still `pending`, and the median and longest
+    time in ms from a record to the commit that covers it. Commits beyond the log's end are ignored.
+
+    The median is the smallest delay that at least half of the finished records don't exceed. It is
+    found exactly from counts per delay: first its second, then its millisecond.
+    """
+    keys = ["group_id", *PARTITION_KEY]
+    valid = commits.join(partition_bounds(records), PARTITION_KEY).where(F.col("committed_offset") <= F.col("last") + 1)
+    waited = F.floor((F.unix_micros("done_at") - F.unix_micros("timestamp")) / 1000)
+    delays = _completed(records, valid).groupBy(*keys, waited.alias("delay")).agg(F.count("*").alias("n"))
+    totals = delays.groupBy(*keys).agg(
+        F.sum("n").alias("records"), F.coalesce(F.sum(F.when(F.col("delay").isNull(), F.col("n"))), F.lit(0)).alias("pending"),
+        F.max("delay").alias("max_ms"),
+    )
+    done = delays.where("delay is not null").withColumn("second", truncate_ms("delay", 1000))
+    half = (F.col("records") - F.col("pending")) / 2
+    upto = lambda order: F.sum("n").over(Window.partitionBy(*keys).orderBy(order))
+    middle = (
+        done.groupBy(*keys, "second").agg(F.sum("n").alias("n")).withColumn("upto", upto("second"))
+        .join(totals, keys).where((F.col("upto") >= half) & (F.col("upto") - F.col("n") < half))
+        .select(*keys, "second", (half - F.col("upto") + F.col("n")).alias("left"))
+    )
+    median = (
+        done.join(middle, [*keys, "second"]).withColumn("upto", upto("delay")).where("upto >= left")
+        .groupBy(*keys).agg(F.min("delay").alias("median_ms"))
+    )
+    return totals.join(median, keys, "left").select(*keys, "records", "pending", "median_ms", "max_ms")

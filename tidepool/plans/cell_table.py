@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions import decode_utf8
 from tidepool.operators import cells as cl
+from tidepool.operators.regions import export_regions
 from tidepool.plans.sqltext import utf8_text
 from tidepool.session import new_run_dir
 from tidepool.sources import read_table
@@ -302,3 +303,8 @@ UPLOAD_AUDIT_SQL = (
     "SELECT source_file, lines, accepted, rejected, coalesce(row_keys, 0) AS row_keys, coalesce(new_keys, 0) AS new_keys, "
     "coalesce(live_cells, 0) AS live_cells FROM t LEFT JOIN k USING (source_file) LEFT JOIN l USING (source_file)"
 )
+
+
+def cell_bulk_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write all current cells as sorted files by key range and return what each range holds."""
+    return export_regions(_store(spark, root), new_run_dir(spark, "bulk-export"))

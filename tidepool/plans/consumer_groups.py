@@ -106,3 +106,19 @@ def resume_and_commit(
     )
     new_commits.write.mode("append").parquet(commits_dir)
     return written
+
+
+def processing_delay(spark: SparkSession, root: str) -> DataFrame:
+    """How long records waited for each group's commit, and how many still wait, per partition."""
+    return cg.processing_delay(*_both(spark, root))
+
+
+PROCESSING_DELAY_SQL = (
+    f"WITH {_POSITIONS}, d AS (SELECT DISTINCT topic, \"partition\", \"offset\", \"timestamp\" AS t FROM topic_records), "
+    "c AS (SELECT DISTINCT k.group_id, topic, \"partition\", committed_offset, committed_at FROM consumer_commits k "
+    "JOIN b USING (topic, \"partition\") WHERE committed_offset <= last + 1), "
+    "w AS (SELECT group_id, topic, \"partition\", \"offset\", floor(epoch_us(min(committed_at) FILTER (WHERE committed_offset > \"offset\" "
+    "AND committed_at >= t) - any_value(t)) / 1000)::BIGINT AS delay FROM d JOIN c USING (topic, \"partition\") GROUP BY ALL) "
+    "SELECT group_id, topic, \"partition\", count(*) AS records, count(*) FILTER (WHERE delay IS NULL) AS pending, "
+    "quantile_disc(delay, 0.5) AS median_ms, max(delay) AS max_ms FROM w GROUP BY ALL"
+)

@@ -12,6 +12,7 @@ from tidepool.operators import audit
 from tidepool.operators import messages as msg
 from tidepool.operators import recovery as rec
 from tidepool.operators import sessions
+from tidepool.operators import traces
 from tidepool.operators import words as wd
 from tidepool.plans.sqltext import COUNTS, FAILED, MESSAGES, utf8_text, words
 from tidepool.session import new_run_dir
@@ -261,3 +262,20 @@ KEY_SESSIONS_SQL = (
     "s AS (SELECT *, count(*) FILTER (WHERE apart) OVER (PARTITION BY key ORDER BY t) AS session FROM o) "
     "SELECT key, min(t) AS session_start, max(t) AS session_end, count(*) AS messages FROM s GROUP BY key, session"
 )
+
+
+def payment_event_trace(spark: SparkSession, root: str) -> DataFrame:
+    """Every payment-audit record with the last app-events record of its key in the hour before."""
+    records = _records(spark, root)
+    return traces.trace_back(records.where("topic = 'payment-audit'"), records.where("topic = 'app-events'"))
+
+
+PAYMENT_EVENT_TRACE_SQL = (
+    "WITH d AS (SELECT DISTINCT topic, \"partition\", \"offset\", \"timestamp\", key FROM topic_records), "
+    "m AS (SELECT p.\"partition\", p.\"offset\", max((e.\"timestamp\", e.\"partition\", e.\"offset\")) AS e "
+    "FROM d p JOIN d e ON e.key = p.key AND e.\"timestamp\" BETWEEN p.\"timestamp\" - INTERVAL 1 HOUR AND p.\"timestamp\" "
+    "WHERE p.topic = 'payment-audit' AND e.topic = 'app-events' GROUP BY ALL) "
+    "SELECT \"partition\", \"offset\", \"timestamp\", key, e[2] AS event_partition, e[3] AS event_offset, "
+    "floor((epoch_us(\"timestamp\") - epoch_us(e[1])) / 1000)::BIGINT AS gap_ms "
+    "FROM d LEFT JOIN m USING (\"partition\", \"offset\") WHERE topic = 'payment-audit'"
+)
