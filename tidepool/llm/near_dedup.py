@@ -13,6 +13,8 @@ from tidepool.llm import hashing
 from tidepool.llm.components import connected_components
 from tidepool.llm.rows import KEY, document_rows, saved, text_rows
 
+# Up to so many set identities, 40 MB, are sent to all tasks; more are joined by a shuffle.
+_MOST_SENT = 5_000_000
 _LOWER = bytes(c + 32 if 0x41 <= c < 0x5B else c for c in range(256))
 
 
@@ -211,7 +213,13 @@ def _links_between(
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets resemble each other by `percent` or more."""
+    """The pairs whose full shingle sets resemble each other by `percent` or more.
+
+    Texts of sets in no pair are left out where they are read, so that none of them is shuffled.
+    """
+    named = saved(texts.sparkSession, pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct(), "paired-sets")
+    named = F.broadcast(named) if named.count() <= _MOST_SENT else named
+    texts = texts.join(named, "set_id", "left_semi")
     side = lambda name: texts.select(F.col("set_id").alias(name), F.col("text").alias(f"text_{name}"))
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -266,7 +274,7 @@ def near_duplicate_groups(
         found = saved(
             spark, _links_between(meetings, roots, texts, words, percent, retained, every, block), "possible-links"
         )
-        undecided = found.filter("not whole").select("a", "b").distinct()
+        undecided = saved(spark, found.filter("not whole").select("a", "b").distinct(), "undecided")
         confirmed = saved(spark, _confirmed(undecided, texts, words, percent), "confirmed")
         links = links.union(found.filter("whole").select("a", "b")).union(confirmed)
         meetings = meetings.join(found.filter("more").select("leader").distinct(), "leader", "left_semi")
