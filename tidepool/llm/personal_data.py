@@ -124,12 +124,18 @@ def tagged(texts: list[str], tagger: Tagger) -> list[list[Span]]:
 
 
 def labelled_sample(documents: DataFrame, rows: int = 1500) -> list[tuple[str, list[Span]]]:
-    """Training examples: the `rows` documents of smallest id among those of up to 20,000
-    characters with a digit or an @, labelled with their well-formed spans."""
-    chosen = documents.select("doc_id", "text").filter(
-        F.col("text").rlike("[0-9@]") & (F.length("text") <= 20_000)
-    ).orderBy("doc_id", "text").limit(rows)
-    return [(row.text, well_formed(row.text)) for row in chosen.toLocalIterator()]
+    """Training examples: the distinct texts of the `rows` documents of smallest id among those of up
+    to 20,000 characters with a digit or an @, labelled with their well-formed spans.
+
+    The documents are chosen by id and text hash alone, so no task gathers texts it won't return.
+    """
+    fit = documents.filter(F.col("text").rlike("[0-9@]") & (F.length("text") <= 20_000)).select(
+        "doc_id", "text", F.xxhash64("text").alias("text_key")
+    )
+    first = fit.select("doc_id", "text_key").orderBy("doc_id", "text_key").limit(rows).collect()
+    place = {row.text_key: at for at, row in enumerate(first)}
+    texts = fit.filter(F.col("text_key").isin(list(place))).dropDuplicates(["text_key"]).collect()
+    return [(row.text, well_formed(row.text)) for row in sorted(texts, key=lambda row: place[row.text_key])]
 
 
 def find_personal_data(documents: DataFrame, tagger: Tagger, min_length: int = 7) -> DataFrame:
