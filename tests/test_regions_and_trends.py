@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 import pyarrow.parquet as pq
 import pytest
 
-from tidepool.operators.consumers import processing_delay
+from tidepool.operators.consumers import _delays, processing_delay, useful_commits
 from tidepool.operators.regions import export_regions
 from tidepool.operators.traces import trace_back
 from tidepool.sources.schemas import CELL_STORE, CONSUMER_COMMITS, TOPIC_RECORDS
@@ -106,3 +106,23 @@ def test_late_records_correct_the_ranking(spark, tmp_path):
     expected = {(m.timestamp(), rank, *r[1:]) for m, found in ranked.items() for rank, r in enumerate(sorted(found)[:3], 1)}
     found = job.read(spark).selectExpr("double(minute)", "rank", "word", "recent", "before").collect()
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
+
+
+def test_records_meet_only_the_commits_near_them(spark):
+    rows = spark.createDataFrame([("t", 0, i, i * 1000, i // 100) for i in range(4000)], "topic string, partition int, offset long, at long, bucket long")
+    start = datetime(1970, 1, 1, tzinfo=timezone.utc)
+    commits = [("g", "t", 0, i + 1, start + timedelta(milliseconds=i + 5), None) for i in range(4000)]
+    met = useful_commits(rows, spark.createDataFrame(commits, CONSUMER_COMMITS)).groupBy("reached").count().collect()
+    assert len(met) == 40 and max(r["count"] for r in met) <= 110
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_small_buckets_give_the_same_delays(spark, seed):
+    chance = random.Random(seed)
+    rows = spark.createDataFrame([record(i, chance.randrange(3000)) for i in range(-40, 90)], TOPIC_RECORDS)
+    commits = [(chance.choice("gh"), "t", 0, chance.randrange(-45, 95), after(chance.randrange(4000)), None) for _ in range(60)]
+    commits = spark.createDataFrame(commits, CONSUMER_COMMITS)
+    total = lambda width: {
+        tuple(r) for r in _delays(rows, commits, width).groupBy("group_id", "topic", "partition", "delay").agg({"n": "sum"}).collect()
+    }
+    assert total(8) == total(1000)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions import truncate_ms
-from tidepool.operators.messages import dedup_records
 from tidepool.operators.ordered import OFFSET_BUCKET, bucket_of, previous_in_order
+from tidepool.session import new_run_dir
+from tidepool.sources.sinks import stored
 
 PARTITION_KEY = ["topic", "partition"]
 
@@ -137,32 +138,80 @@ def records_to_resume(records: DataFrame, commits: DataFrame, group_id: str) ->
     )
 
 
-def _completed(records: DataFrame, commits: DataFrame) -> DataFrame:
-    """Every distinct record for every group with a commit on its partition, with `done_at`: the
-    earliest commit, not before the record's own time, of a position beyond it (null: none yet).
+def _first_beyond(at, position, since, offset):
+    """Index of the first commit at or after `since` whose position lies beyond `offset`, for numpy
+    arrays of commits in time order; their number if there is none.
 
-    Commits are gathered by hour. A record looks into its own hour and, if that has none, into the
-    first later hour whose greatest position lies beyond it; a list of one entry an hour tells which.
+    Runs of commits that don't reach the offset are skipped by their greatest position, first the
+    long runs, then ever shorter ones, so a record takes as many steps as that number has digits.
     """
-    keys = ["group_id", *PARTITION_KEY]
-    hour = lambda at: truncate_ms(F.unix_millis(at), 3_600_000)
-    hourly = commits.groupBy(*keys, hour("committed_at").alias("hour")).agg(
-        F.max("committed_offset").alias("top"),
-        F.array_sort(F.collect_set(F.struct("committed_at", "committed_offset"))).alias("made"),
-    )
-    hours = hourly.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("hour", "top"))).alias("hours"))
-    later = F.filter("hours", lambda h: (h["hour"] > F.col("hour")) & (h["top"] > F.col("offset")))
-    waiting = (
-        dedup_records(records.select(*PARTITION_KEY, "offset", "timestamp"))
-        .withColumn("hour", hour("timestamp")).join(hours, PARTITION_KEY)
-        .withColumn("later", F.get(later, F.lit(0))["hour"]).drop("hours")
-    )
-    own = hourly.select(*keys, "hour", F.col("made").alias("own"))
-    after = hourly.select(*keys, F.col("hour").alias("later"), F.col("made").alias("after"))
-    beyond = lambda made: F.get(F.filter(made, lambda c: (c["committed_offset"] > F.col("offset")) & (
-        c["committed_at"] >= F.col("timestamp"))), F.lit(0))["committed_at"]
-    return waiting.join(own, [*keys, "hour"], "left").join(after, [*keys, "later"], "left").select(
-        *keys, "timestamp", F.coalesce(beyond("own"), beyond("after")).alias("done_at")
+    import numpy as np
+
+    tops = [position]
+    while 2 ** len(tops) <= len(position):
+        half = 2 ** (len(tops) - 1)
+        tops.append(np.maximum(tops[-1][:-half], tops[-1][half:]))
+    index = np.searchsorted(at, since)
+    for power in reversed(range(len(tops))):
+        top = tops[power]
+        short = (index < len(top)) & (top[np.minimum(index, len(top) - 1)] <= offset)
+        index = index + short * 2**power
+    return index
+
+
+def _delays_of_bucket(records, commits):
+    """Rows of `_delays` for the Arrow tables of one offset bucket's records and commits."""
+    import numpy as np
+    import pyarrow as pa
+
+    column = lambda table, name: table[name].to_numpy()
+    offset, kept = np.unique(column(records, "offset"), return_index=True)
+    since = column(records, "at")[kept]
+    found = [(None, [None], [len(offset)])]
+    groups = commits["group_id"].to_numpy()
+    for group in set(groups):
+        own = groups == group
+        at, position = column(commits, "at")[own], column(commits, "committed_offset")[own]
+        order = np.argsort(at)
+        at, position = at[order], position[order]
+        index = _first_beyond(at, position, since, offset)
+        done = index < len(at)
+        found.append((group, *np.unique((at[index[done]] - since[done]) // 1000, return_counts=True)))
+    parts = [
+        pa.table({
+            "group_id": pa.array([group] * len(n), pa.string()), "topic": pa.array([records["topic"][0].as_py()] * len(n), pa.string()),
+            "partition": pa.array([records["partition"][0].as_py()] * len(n), pa.int32()),
+            "delay": pa.array(delay, pa.int64()), "n": pa.array(n, pa.int64()),
+        })
+        for group, delay, n in found
+    ]
+    return pa.concat_tables(parts)
+
+
+def useful_commits(rows: DataFrame, commits: DataFrame) -> DataFrame:
+    """(group_id, topic, partition, reached, committed_offset, at): for every offset `bucket` of `rows`,
+    as `reached`, the commits that can matter to it: from its first record's time up to the first commit
+    that covers all of it after its last record's time."""
+    keys, bucket = ["group_id", *PARTITION_KEY], [*PARTITION_KEY, "reached"]
+    spans = rows.groupBy(*PARTITION_KEY, F.col("bucket").alias("reached")).agg(
+        F.min("offset").alias("low"), F.max("offset").alias("high"), F.min("at").alias("first_at"), F.max("at").alias("last_at")
+    )
+    made = commits.select(*keys, "committed_offset", F.unix_micros("committed_at").alias("at")).distinct()
+    near = made.join(spans, PARTITION_KEY).where("committed_offset > low and at >= first_at")
+    enough = near.where("committed_offset > high and at >= last_at").groupBy("group_id", *bucket).agg(F.min("at").alias("enough"))
+    return near.join(enough, ["group_id", *bucket], "left").where("enough is null or at <= enough").select(
+        "group_id", *bucket, "committed_offset", "at"
+    )
+
+
+def _delays(records: DataFrame, commits: DataFrame, width: int = OFFSET_BUCKET) -> DataFrame:
+    """(group_id, topic, partition, delay, n): how many records of an offset bucket waited `delay` ms
+    for the earliest commit, not before their own time, of a position beyond them. A row without a
+    delay gives the number of distinct records in a bucket."""
+    rows = records.select(*PARTITION_KEY, "offset", F.unix_micros("timestamp").alias("at"), bucket_of("offset", width).alias("bucket"))
+    useful = useful_commits(rows, commits).groupBy(*PARTITION_KEY, "reached")
+    return rows.groupBy(*PARTITION_KEY, "bucket").cogroup(useful).applyInArrow(
+        _delays_of_bucket, "group_id string, topic string, partition int, delay long, n long"
     )
 
 
@@ -171,26 +220,26 @@ def processing_delay(records: DataFrame, commits: DataFrame) -> DataFrame:
     time in ms from a record to the commit that covers it. Commits beyond the log's end are ignored.
 
     The median is the smallest delay that at least half of the finished records don't exceed. It is
-    found exactly from counts per delay: first its second, then its millisecond.
+    found exactly from counts per delay: first its second, then its millisecond. These counts are
+    written to the session's work folder, since they are read several times.
     """
     keys = ["group_id", *PARTITION_KEY]
     valid = commits.join(partition_bounds(records), PARTITION_KEY).where(F.col("committed_offset") <= F.col("last") + 1)
-    waited = F.floor((F.unix_micros("done_at") - F.unix_micros("timestamp")) / 1000)
-    delays = _completed(records, valid).groupBy(*keys, waited.alias("delay")).agg(F.count("*").alias("n"))
-    totals = delays.groupBy(*keys).agg(
-        F.sum("n").alias("records"), F.coalesce(F.sum(F.when(F.col("delay").isNull(), F.col("n"))), F.lit(0)).alias("pending"),
-        F.max("delay").alias("max_ms"),
-    )
+    delays = stored(_delays(records, valid), new_run_dir(records.sparkSession, "delays"))
+    sizes = delays.where("delay is null").groupBy(*PARTITION_KEY).agg(F.sum("n").alias("records"))
     done = delays.where("delay is not null").withColumn("second", truncate_ms("delay", 1000))
-    half = (F.col("records") - F.col("pending")) / 2
+    finished = done.groupBy(*keys).agg(F.sum("n").alias("done"), F.max("delay").alias("max_ms"))
+    half = F.col("done") / 2
     upto = lambda order: F.sum("n").over(Window.partitionBy(*keys).orderBy(order))
     middle = (
         done.groupBy(*keys, "second").agg(F.sum("n").alias("n")).withColumn("upto", upto("second"))
-        .join(totals, keys).where((F.col("upto") >= half) & (F.col("upto") - F.col("n") < half))
+        .join(finished, keys).where((F.col("upto") >= half) & (F.col("upto") - F.col("n") < half))
         .select(*keys, "second", (half - F.col("upto") + F.col("n")).alias("left"))
     )
     median = (
-        done.join(middle, [*keys, "second"]).withColumn("upto", upto("delay")).where("upto >= left")
-        .groupBy(*keys).agg(F.min("delay").alias("median_ms"))
+        done.join(middle, [*keys, "second"]).groupBy(*keys, "delay", "left").agg(F.sum("n").alias("n"))
+        .withColumn("upto", upto("delay")).where("upto >= left").groupBy(*keys).agg(F.min("delay").alias("median_ms"))
+    )
+    return valid.select(*keys).distinct().join(sizes, PARTITION_KEY).join(finished, keys, "left").join(median, keys, "left").select(
+        *keys, "records", (F.col("records") - F.coalesce("done", F.lit(0))).alias("pending"), "median_ms", "max_ms"
     )
-    return totals.join(median, keys, "left").select(*keys, "records", "pending", "median_ms", "max_ms")
