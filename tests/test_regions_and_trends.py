@@ -12,7 +12,7 @@ from tidepool.operators.consumers import _delays, processing_delay, useful_commi
 from tidepool.operators.regions import export_regions
 from tidepool.operators.traces import trace_back
 from tidepool.sources.schemas import CELL_STORE, CONSUMER_COMMITS, TOPIC_RECORDS
-from tidepool.streaming.trending import TrendingWords
+from tidepool.streaming.trending import TrendingWords, rising_words
 
 START = datetime(2026, 3, 2, 10, 0, tzinfo=timezone.utc)
 
@@ -126,3 +126,13 @@ def test_small_buckets_give_the_same_delays(spark, seed):
         tuple(r) for r in _delays(rows, commits, width).groupBy("group_id", "topic", "partition", "delay").agg({"n": "sum"}).collect()
     }
     assert total(8) == total(1000)
+
+
+def test_rising_words_across_midnight(spark):
+    """Each count is shuffled once, also where its minutes lie in two days."""
+    midnight, minute = 86_400_000, 60_000
+    rows = [("t", midnight - 3 * minute, "a", 2), ("t", midnight - 3 * minute, "a", 3), ("t", midnight + 4 * minute, "a", 6)]
+    counts = spark.createDataFrame(rows, "topic string, minute_ms long, word string, n long")
+    found = {(r.minute_ms // minute - 1440, r.recent, r.before) for r in rising_words(counts).collect()}
+    assert found == {(m, 5, 0) for m in range(-2, 5)} | {(m, 11, 0) for m in range(5, 8)} | {(m, 6, 5) for m in range(8, 15)}
+    assert "sequence(1, 20" not in rising_words(counts)._jdf.queryExecution().optimizedPlan().toString()

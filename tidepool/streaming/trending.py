@@ -18,7 +18,7 @@ from tidepool.functions import decode_utf8, epoch_ms, truncate_ms
 from tidepool.operators import words as wd
 from tidepool.sources.sinks import read_latest, write_version
 
-MINUTE_MS, HOUR_MS = 60_000, 3_600_000
+MINUTE_MS, HOUR_MS, DAY_MS = 60_000, 3_600_000, 86_400_000
 
 
 def rising_words(counts: DataFrame, span: int = 10, top: int = 10) -> DataFrame:
@@ -26,14 +26,27 @@ def rising_words(counts: DataFrame, span: int = 10, top: int = 10) -> DataFrame:
 
     `recent` covers the `span` minutes before the full minute `minute_ms` and `before` as many
     before those. Words with recent > before are ranked by (recent - before)² / (recent + before),
-    ties by word. Each count is dealt to the minutes that it belongs to and summed where it is read,
-    so no word's history has to be put in order.
+    ties by word. A count changes a word's two sums only three times: when it enters `recent`, when it
+    moves on to `before` and when it leaves. So the sums run over these changes, a word and day at a
+    time, and only stretches in which a word rises are spread over their minutes.
     """
-    dealt = counts.select("topic", "word", "n", "minute_ms", F.explode(F.sequence(F.lit(1), F.lit(2 * span))).alias("age"))
-    part = lambda of: F.sum(F.when(of, F.col("n")).otherwise(0))
-    used = dealt.groupBy("topic", (F.col("minute_ms") + F.col("age") * MINUTE_MS).alias("minute_ms"), "word").agg(
-        part(F.col("age") <= span).alias("recent"), part(F.col("age") > span).alias("before")
-    ).where("recent > before")
+    day_of = lambda minutes: F.floor((F.col("minute_ms") + minutes * MINUTE_MS) / DAY_MS)
+    days = counts.select(
+        "topic", "word", "n", "minute_ms", F.explode(F.sequence(day_of(1), day_of(2 * span))).alias("day")
+    ).repartition("topic", "word", "day")
+    change = lambda minutes, recent, before: F.struct(
+        F.greatest(F.col("minute_ms") + minutes * MINUTE_MS, F.col("day") * DAY_MS).alias("since"),
+        (F.col("n") * recent).alias("recent"), (F.col("n") * before).alias("before"),
+    )
+    changes = F.array(change(1, 1, 0), change(span + 1, -1, 1), change(2 * span + 1, 0, -1))
+    in_order = Window.partitionBy("topic", "word", "day").orderBy("since")
+    # Of changes at the same minute only the last lasts, and its sums include the others.
+    used = days.select("topic", "word", "day", F.inline(changes)).select(
+        "topic", "word", "since", F.sum("recent").over(in_order).alias("recent"), F.sum("before").over(in_order).alias("before"),
+        F.least(F.lead("since").over(in_order), (F.col("day") + 1) * DAY_MS).alias("until"),
+    ).where("recent > before and until > since").select(
+        "topic", "word", "recent", "before", F.explode(F.sequence("since", F.col("until") - MINUTE_MS, F.lit(MINUTE_MS).cast("bigint"))).alias("minute_ms")
+    )
     rise = F.col("recent") - F.col("before")
     best_first = Window.partitionBy("topic", "minute_ms").orderBy((rise * rise / (F.col("recent") + F.col("before"))).desc(), "word")
     return used.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= top).select(
