@@ -138,3 +138,14 @@ def test_compaction_keeps_the_old_table_aside(spark, tmp_path):
     assert {r.version for r in compact_table(spark, str(tmp_path / "cells"), 2).collect()} == {1, 2}
     (old,) = tmp_path.glob("cells-replaced-*")
     assert spark.read.parquet(str(old)).count() == 3
+
+
+def test_messages_are_kept_in_files_not_in_memory(spark, tmp_path, monkeypatch):
+    """The trigger's messages are written once and read from there; only their sums are cached."""
+    cached, persist = [], type(spark.range(1)).persist
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *level: cached.append(df.columns) or persist(df, *level))
+    job = WordCountJob(out_dir=str(tmp_path), failed=error_word_predicate(), show_preview=False)
+    rows = [("t", 0, i, "k", "error error", 10_000) for i in range(3)]
+    job.process(spark.createDataFrame(rows, "topic string, partition int, offset long, key string, value string, batch_ms long"), 0)
+    assert cached and not any("value" in columns for columns in cached)
+    assert job.output(spark, "dead_letters").count() == 3

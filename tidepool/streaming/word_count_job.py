@@ -4,8 +4,8 @@ Batches are fixed intervals of a record time, named by their end (`batch_ms`). A
 the stream can hold parts of several batches, and a late record can reach a batch after an
 earlier trigger already wrote it. So every trigger
 
-1. counts its own input and keeps these partial counts and offset ranges under `parts/`,
-   partitioned by (hour of batch, epoch), next to its decoded messages, and
+1. keeps its decoded messages, their partial counts and offset ranges under `parts/`,
+   partitioned by (hour of batch, epoch), and
 2. adds up the parts of each batch it touched and writes the sums as a new version of those
    batches in every output (saved counts, error metric, offsets, preview, dead letters).
    Readers see each batch's latest version only, so it replaces the batch's earlier output.
@@ -75,13 +75,19 @@ class WordCountJob:
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         """foreachBatch body: count the trigger's input, then renew the batches it touched."""
-        batch = batch.withColumn("stage_hour", hour_of_batch_ms("batch_ms")).persist()
+        batch = batch.withColumn("stage_hour", hour_of_batch_ms("batch_ms"))
+        if self.failed is None:
+            batch = batch.persist()
+        else:
+            # Dead letters need the messages kept anyway, so every step reads its columns from there.
+            messages = self._keep(batch, "messages", epoch_id)
+            batch = messages.where(F.col("epoch") == epoch_id).drop("epoch")
         touched = batch.select("stage_hour", "batch_ms").distinct().persist()
         parts = self._with_earlier(
             wd.word_counts(batch, self.text_col, ("stage_hour", "batch_ms")), "counts", epoch_id, touched
-        ).persist()
+        )
+        counts = self._sums(parts).persist()
         try:
-            counts = parts.groupBy("batch_ms", "word").agg(F.sum("cnt").alias("cnt"))
             version, batches = epoch_id * REVISIONS, touched.select("batch_ms")
             if "offset" in batch.columns:
                 ranges = msg.batch_offset_ranges(batch).withColumn("stage_hour", hour_of_batch_ms("batch_ms"))
@@ -93,13 +99,13 @@ class WordCountJob:
             saved = counts if self.failed is None else counts.where(~rec.is_failed(self.failed))
             write_version(saved, self.path("saved"), version, marker_col="word", batches=batches)
             if self.failed is not None:
-                self._dead_letter(batch, parts, touched, epoch_id)
+                self._dead_letter(messages, counts, parts, touched, epoch_id)
             preview = wd.batch_preview(counts, self.preview_rows)
             write_version(preview, self.path("preview"), version, marker_col="word", batches=batches)
             if self.show_preview:
                 self._print_preview(batch.sparkSession, version)
         finally:
-            for table in (parts, touched, batch):
+            for table in (counts, touched, batch):
                 table.unpersist()
 
     def _print_preview(self, spark: SparkSession, version: int) -> None:
@@ -109,11 +115,8 @@ class WordCountJob:
         for row in rows.orderBy("batch_ms", "rank").toLocalIterator():
             print(row.batch_ms, row["rank"], row.word, row.cnt)
 
-    def _with_earlier(self, rows: DataFrame, name: str, epoch_id: int, touched: DataFrame) -> DataFrame:
-        """Keep the trigger's `rows` and return all triggers' rows of the `touched` batches.
-
-        The hours go into the filter as literals, which prunes the folders that are read.
-        """
+    def _keep(self, rows: DataFrame, name: str, epoch_id: int) -> DataFrame:
+        """Keep the trigger's `rows` and return all that are kept, with their `epoch`."""
         path = self.path(f"parts/{name}")
         rows = rows.withColumn("epoch", F.lit(epoch_id).cast("bigint"))
         (
@@ -122,24 +125,33 @@ class WordCountJob:
             .partitionBy("stage_hour", "epoch")
             .parquet(path)
         )
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def _with_earlier(self, rows: DataFrame, name: str, epoch_id: int, touched: DataFrame) -> DataFrame:
+        """Keep the trigger's `rows` and return all triggers' rows of the `touched` batches."""
+        return self._of_batches(self._keep(rows, name, epoch_id), epoch_id, touched)
+
+    def _of_batches(self, kept: DataFrame, epoch_id: int, touched: DataFrame) -> DataFrame:
+        """Kept rows of the `touched` batches up to this trigger. The hours go into the filter as
+        literals, which prunes the folders that are read."""
         hours = [row.stage_hour for row in touched.select("stage_hour").distinct().collect()]
-        return (
-            rows.sparkSession.read.schema(rows.schema).parquet(path)
-            .where(F.col("stage_hour").isin(hours) & (F.col("epoch") <= F.lit(epoch_id)))
-            .join(touched, ["stage_hour", "batch_ms"], "left_semi")
+        return kept.where(F.col("stage_hour").isin(hours) & (F.col("epoch") <= F.lit(epoch_id))).join(
+            touched, ["stage_hour", "batch_ms"], "left_semi"
         )
 
-    def _dead_letter(self, batch: DataFrame, parts: DataFrame, touched: DataFrame, epoch_id: int) -> None:
+    def _dead_letter(
+        self, messages: DataFrame, counts: DataFrame, parts: DataFrame, touched: DataFrame, epoch_id: int
+    ) -> None:
         """Write the error metric of the touched batches and the messages of those that fail."""
         version = epoch_id * REVISIONS
         errors = (
-            self._failing(parts)
+            self._failing(counts)
             .join(touched.select("batch_ms"), "batch_ms", "right")
             .select("batch_ms", F.lit(ERROR_METRIC).alias("name"), F.coalesce("value", F.lit(0)).alias("value"))
         )
         write_version(errors, self.path("metrics"), version)
-        failed = touched.join(self._failing(parts), "batch_ms", "left_semi").persist()
-        messages = self._with_earlier(batch, "messages", epoch_id, failed)
+        failed = touched.join(self._failing(counts), "batch_ms", "left_semi").persist()
+        messages = self._of_batches(messages, epoch_id, failed)
         if self.dead_letter_format == "kafka":
             messages = self.unsent(messages, parts, epoch_id)
             opts = {"kafka.acks": "all", **self.dead_letter_options}
@@ -152,15 +164,19 @@ class WordCountJob:
             )
         failed.unpersist()
 
-    def _failing(self, parts: DataFrame) -> DataFrame:
+    @staticmethod
+    def _sums(parts: DataFrame) -> DataFrame:
+        """(batch_ms, word, cnt) over all triggers."""
+        return parts.groupBy("batch_ms", "word").agg(F.sum("cnt").alias("cnt"))
+
+    def _failing(self, counts: DataFrame) -> DataFrame:
         """(batch_ms, value): the number of failing count rows of each batch that has any."""
-        counts = parts.groupBy("batch_ms", "word").agg(F.sum("cnt").alias("cnt"))
         return counts.where(self.failed).groupBy("batch_ms").agg(F.count("*").alias("value"))
 
     def unsent(self, messages: DataFrame, parts: DataFrame, epoch_id: int) -> DataFrame:
         """Messages of failed batches that no earlier trigger published: all of a batch that did
         not fail before, and only the trigger's own of one that did."""
-        before = self._failing(parts.where(F.col("epoch") < epoch_id)).select("batch_ms", F.lit(True).alias("sent"))
+        before = self._failing(self._sums(parts.where(F.col("epoch") < epoch_id))).select("batch_ms", F.lit(True).alias("sent"))
         return messages.join(before, "batch_ms", "left").where(
             F.col("sent").isNull() | (F.col("epoch") == epoch_id)
         ).drop("sent")
