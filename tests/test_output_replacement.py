@@ -7,7 +7,7 @@ from tidepool.plans import topic_log
 from tidepool.plans.line_stream import text_line_quarantine
 from tidepool.plans.topic_audit import message_quarantine
 from tidepool.sources import read_table
-from tidepool.sources.sinks import append_cells, read_cells, read_latest
+from tidepool.sources.sinks import append_cells, read_cells, read_latest, write_version
 from tidepool.streaming.reprocess import reprocess_dead_letters
 from tidepool.streaming.word_count_job import WordCountJob
 
@@ -85,3 +85,14 @@ def test_previews_are_printed_in_order(spark, tmp_path, capsys):
     job.process(first.unionByName(job.prepare(records(spark, "c", first=1, seconds=10))), 0)
     start = int(START.timestamp()) * 1000
     assert capsys.readouterr().out.splitlines() == [f"{start + 10_000} 1 b 2", f"{start + 20_000} 1 c 1"]
+
+
+def test_a_single_version_is_read_without_a_join(spark, tmp_path):
+    path = str(tmp_path / "out")
+    write = lambda version, *rows: write_version(spark.createDataFrame(rows, "batch_ms long, word string"), path, version)
+    write(0, (1, "a"), (2, "b"))
+    found = read_latest(spark, path)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {tuple(r) for r in found.collect()} == {(1, "a"), (2, "b")}
+    write(5, (2, "c"))
+    assert {tuple(r) for r in read_latest(spark, path).collect()} == {(1, "a"), (2, "c")}

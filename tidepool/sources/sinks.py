@@ -144,8 +144,11 @@ def read_latest(
 ) -> DataFrame:
     """Rows of each batch's highest version in a table written by `write_version`."""
     rows = spark.read.format(fmt).load(path)
-    latest = rows.groupBy(batch_col).agg(F.max("version").alias("version"))
-    out = rows.join(latest, [batch_col, "version"], "left_semi").drop("version")
+    # A single version replaces nothing, which spares its rows the shuffle.
+    if len(rows.select("version").distinct().limit(2).collect()) > 1:
+        latest = rows.groupBy(batch_col).agg(F.max("version").alias("version"))
+        rows = rows.join(latest, [batch_col, "version"], "left_semi")
+    out = rows.drop("version")
     if marker_col is not None:
         out = out.where(F.col(marker_col).isNotNull())
     return out
