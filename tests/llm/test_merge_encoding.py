@@ -33,6 +33,18 @@ def test_equals_the_library(encoding):
     assert all(agrees)
 
 
+def test_merges_short_words_together(encoding, monkeypatch):
+    rng = np.random.default_rng(5)
+    letters = list("aaeeiottnsrrhl.,é漢\n😀TH'1\x00")
+    words = sorted({"▁" * int(rng.integers(0, 3)) + "".join(rng.choice(letters, int(rng.integers(1, 30)))) for _ in range(5000)})
+    want = [encoding._merge(word) for word in words]
+    assert encoding._merge_short(words) == want
+    # one at a time, many words would take too long
+    fresh = MergeEncoding(MODEL)
+    monkeypatch.setattr(fresh, "_merge", None)
+    assert all(fresh.encode([f"word{i} other{i}\n" for i in range(1000)])[1])
+
+
 def test_decodes_any_ids_like_the_library(encoding):
     rng = np.random.default_rng(4)
     for _ in range(500):
