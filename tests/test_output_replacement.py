@@ -87,6 +87,23 @@ def test_previews_are_printed_in_order(spark, tmp_path, capsys):
     assert capsys.readouterr().out.splitlines() == [f"{start + 10_000} 1 b 2", f"{start + 20_000} 1 c 1"]
 
 
+def test_only_batches_of_several_triggers_are_added_up(spark, tmp_path, monkeypatch):
+    job, added, sums = WordCountJob(out_dir=str(tmp_path), failed=error_word_predicate()), [], WordCountJob._sums
+    monkeypatch.setattr(WordCountJob, "_sums", staticmethod(lambda parts: added.append(parts) or sums(parts)))
+    for trigger, values in enumerate([(b"a a",), (None, b"b"), (b"a",)]):
+        # The last two triggers share an hour, but the earlier of them counts no word in it.
+        at = START + timedelta(hours=min(trigger, 1))
+        rows = [("t", 0, 10 * trigger + i, at if value != b"b" else None, 0, None, value) for i, value in enumerate(values)]
+        job.process(job.prepare(spark.createDataFrame(rows * 2, SCHEMA)), trigger)
+    assert not added
+    job.process(job.prepare(spark.createDataFrame([("t", 0, 30, at, 0, None, b"a")], SCHEMA)), 3)
+    assert len(added) == 1
+    first, second = (int((START + timedelta(hours=h)).timestamp() + 10) * 1000 for h in (0, 1))
+    assert {tuple(r) for r in job.saved(spark).collect()} == {(first, "a", 4), (second, "a", 3)}
+    ranges = job.output(spark, "offsets").select("batch_ms", "from_offset", "until_offset")
+    assert {tuple(r) for r in ranges.collect()} == {(first, 0, 1), (second, 10, 31)}
+
+
 def test_a_single_version_is_read_without_a_join(spark, tmp_path):
     path = str(tmp_path / "out")
     write = lambda version, *rows: write_version(spark.createDataFrame(rows, "batch_ms long, word string"), path, version)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.sources.files import path_exists
+from tidepool.sources.files import list_folders, path_exists
 
 
 def _with_markers(df: DataFrame, batch_col: str, batches: DataFrame | None) -> DataFrame:
@@ -145,7 +145,7 @@ def read_latest(
     """Rows of each batch's highest version in a table written by `write_version`."""
     rows = spark.read.format(fmt).load(path)
     # A single version replaces nothing, which spares its rows the shuffle.
-    if len(rows.select("version").distinct().limit(2).collect()) > 1:
+    if len(list_folders(spark, f"{path}/version=*")) > 1:
         latest = rows.groupBy(batch_col).agg(F.max("version").alias("version"))
         rows = rows.join(latest, [batch_col, "version"], "left_semi")
     out = rows.drop("version")

@@ -82,19 +82,25 @@ class WordCountJob:
             # Dead letters need the messages kept anyway, so every step reads its columns from there.
             messages = self._keep(batch, "messages", epoch_id)
             batch = messages.where(F.col("epoch") == epoch_id).drop("epoch")
-        touched = batch.select("stage_hour", "batch_ms").distinct().persist()
-        parts = self._with_earlier(
-            wd.word_counts(batch, self.text_col, ("stage_hour", "batch_ms")), "counts", epoch_id, touched
-        )
-        counts = self._sums(parts).persist()
+        own, ranges = batch, None
+        if "offset" in batch.columns:
+            ranges = msg.batch_offset_ranges(batch).withColumn("stage_hour", hour_of_batch_ms("batch_ms"))
+            ranges = self._keep(ranges, "offsets", epoch_id)
+            # Every message is in a range, so these few rows name all batches of the trigger.
+            own = ranges.where(F.col("epoch") == epoch_id)
+        touched = own.select("stage_hour", "batch_ms").distinct().persist()
+        parts = self._keep(wd.word_counts(batch, self.text_col, ("stage_hour", "batch_ms")), "counts", epoch_id)
+        parts, merged = self._with_earlier(parts, epoch_id, touched)
+        counts = (self._sums(parts) if merged else parts.select("batch_ms", "word", "cnt")).persist()
         try:
             version, batches = epoch_id * REVISIONS, touched.select("batch_ms")
-            if "offset" in batch.columns:
-                ranges = msg.batch_offset_ranges(batch).withColumn("stage_hour", hour_of_batch_ms("batch_ms"))
-                ranges = self._with_earlier(ranges, "offsets", epoch_id, touched)
-                ranges = ranges.groupBy("batch_ms", "topic", "partition").agg(
-                    F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset")
-                )
+            if ranges is not None:
+                ranges, merged = self._with_earlier(ranges, epoch_id, touched)
+                ranges = ranges.select("batch_ms", "topic", "partition", "from_offset", "until_offset")
+                if merged:
+                    ranges = ranges.groupBy("batch_ms", "topic", "partition").agg(
+                        F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset")
+                    )
                 write_version(ranges, self.path("offsets"), version)
             saved = counts if self.failed is None else counts.where(~rec.is_failed(self.failed))
             write_version(saved, self.path("saved"), version, marker_col="word", batches=batches)
@@ -127,31 +133,33 @@ class WordCountJob:
         )
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-    def _with_earlier(self, rows: DataFrame, name: str, epoch_id: int, touched: DataFrame) -> DataFrame:
-        """Keep the trigger's `rows` and return all triggers' rows of the `touched` batches."""
-        return self._of_batches(self._keep(rows, name, epoch_id), epoch_id, touched)
+    def _with_earlier(self, kept: DataFrame, epoch_id: int, touched: DataFrame) -> tuple[DataFrame, bool]:
+        """Kept rows of the `touched` batches up to this trigger, and whether earlier triggers may have
+        some of them. If not, they are the trigger's own, which need no adding up."""
+        rows = self._of_hours(kept, epoch_id, touched)
+        if rows.where(F.col("epoch") < epoch_id).isEmpty():
+            return rows, False
+        return rows.join(touched, ["stage_hour", "batch_ms"], "left_semi"), True
 
-    def _of_batches(self, kept: DataFrame, epoch_id: int, touched: DataFrame) -> DataFrame:
-        """Kept rows of the `touched` batches up to this trigger. The hours go into the filter as
+    def _of_hours(self, kept: DataFrame, epoch_id: int, batches: DataFrame) -> DataFrame:
+        """Kept rows up to this trigger in the hours of the `batches`. The hours go into the filter as
         literals, which prunes the folders that are read."""
-        hours = [row.stage_hour for row in touched.select("stage_hour").distinct().collect()]
-        return kept.where(F.col("stage_hour").isin(hours) & (F.col("epoch") <= F.lit(epoch_id))).join(
-            touched, ["stage_hour", "batch_ms"], "left_semi"
-        )
+        hours = [row.stage_hour for row in batches.select("stage_hour").distinct().collect()]
+        return kept.where(F.col("stage_hour").isin(hours) & (F.col("epoch") <= F.lit(epoch_id)))
 
     def _dead_letter(
         self, messages: DataFrame, counts: DataFrame, parts: DataFrame, touched: DataFrame, epoch_id: int
     ) -> None:
         """Write the error metric of the touched batches and the messages of those that fail."""
         version = epoch_id * REVISIONS
+        failing = self._failing(counts).persist()
         errors = (
-            self._failing(counts)
-            .join(touched.select("batch_ms"), "batch_ms", "right")
-            .select("batch_ms", F.lit(ERROR_METRIC).alias("name"), F.coalesce("value", F.lit(0)).alias("value"))
+            failing.join(touched.select("batch_ms"), "batch_ms", "right")
+            .select("batch_ms", F.lit(ERROR_METRIC).alias("name"), F.coalesce("errors", F.lit(0)).alias("value"))
         )
         write_version(errors, self.path("metrics"), version)
-        failed = touched.join(self._failing(counts), "batch_ms", "left_semi").persist()
-        messages = self._of_batches(messages, epoch_id, failed)
+        failed = touched.join(failing, "batch_ms", "left_semi").persist()
+        messages = self._of_hours(messages, epoch_id, failed).join(failed, ["stage_hour", "batch_ms"], "left_semi")
         if self.dead_letter_format == "kafka":
             messages = self.unsent(messages, parts, epoch_id)
             opts = {"kafka.acks": "all", **self.dead_letter_options}
@@ -162,7 +170,8 @@ class WordCountJob:
             write_version(
                 letters, self.path("dead_letters"), version, marker_col="topic", batches=touched.select("batch_ms")
             )
-        failed.unpersist()
+        for table in (failed, failing):
+            table.unpersist()
 
     @staticmethod
     def _sums(parts: DataFrame) -> DataFrame:
@@ -170,8 +179,8 @@ class WordCountJob:
         return parts.groupBy("batch_ms", "word").agg(F.sum("cnt").alias("cnt"))
 
     def _failing(self, counts: DataFrame) -> DataFrame:
-        """(batch_ms, value): the number of failing count rows of each batch that has any."""
-        return counts.where(self.failed).groupBy("batch_ms").agg(F.count("*").alias("value"))
+        """(batch_ms, errors): the number of failing count rows of each batch that has any."""
+        return counts.where(self.failed).groupBy("batch_ms").agg(F.count("*").alias("errors"))
 
     def unsent(self, messages: DataFrame, parts: DataFrame, epoch_id: int) -> DataFrame:
         """Messages of failed batches that no earlier trigger published: all of a batch that did
