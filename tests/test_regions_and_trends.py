@@ -136,3 +136,14 @@ def test_rising_words_across_midnight(spark):
     found = {(r.minute_ms // minute - 1440, r.recent, r.before) for r in rising_words(counts).collect()}
     assert found == {(m, 5, 0) for m in range(-2, 5)} | {(m, 11, 0) for m in range(5, 8)} | {(m, 6, 5) for m in range(8, 15)}
     assert "sequence(1, 20" not in rising_words(counts)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_words_of_the_same_stretch_are_cut_before_they_spread(spark):
+    """Only the best of them take a row per minute, also among ties and without a topic."""
+    rows = [(topic, 0, f"w{i:02}", 2 if i == 40 else 1) for topic in ("t", None) for i in range(50)]
+    ranked = rising_words(spark.createDataFrame(rows, "topic string, minute_ms long, word string, n long"), top=3)
+    best = [(1, "w40", 2), (2, "w00", 1), (3, "w01", 1)]
+    expected = {(topic, minute * 60_000, *word, 0) for topic in ("t", None) for minute in range(1, 11) for word in best}
+    found = [tuple(r) for r in ranked.collect()]
+    assert set(found) == expected and len(found) == len(expected)
+    assert ranked._jdf.queryExecution().optimizedPlan().toString().count("WindowGroupLimit") == 2

trending_words: choose the best words of a stretch before spreading them

Symptom: the task that ranks rising words spilled, because it sorted a row for every minute of every rising word.
Evidence: the profiler over 0.08 GB showed 3 MB of spill and 487 MB in the largest task; the ranking alone with 1.6 GB of memory spilled 454 MB.
Fix: words that rise over the same stretch compete in all its minutes, so only the best of them are copied into each minute and sorted again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1034 -> 996 s, shuffle 1.78 -> 1.88 GB, spill 2.23 -> 1.00 GB, read 0.94 -> 0.94 GB, longest task 42 -> 38 s, peak JVM execution memory of a task 1476 -> 1007 MB; at 6 GB of input CPU 3178 -> 3093 s, shuffle 8.47 -> 8.81 GB, spill 7.76 -> 3.39 GB, read 5.30 -> 5.30 GB, longest task 46 -> 32 s, peak JVM execution memory of a task 2215 -> 1309 MB; with hot keys, at 1 GB of input CPU 1135 -> 1024 s, shuffle 1.78 -> 1.88 GB, spill 2.23 -> 1.00 GB, read 0.94 -> 0.94 GB, longest task 50 -> 35 s, peak JVM execution memory of a task 1476 -> 1007 MB.

@@ -28,7 +28,8 @@ def rising_words(counts: DataFrame, span: int = 10, top: int = 10) -> DataFrame:
     before those. Words with recent > before are ranked by (recent - before)² / (recent + before),
     ties by word. A count changes a word's two sums only three times: when it enters `recent`, when it
     moves on to `before` and when it leaves. So the sums run over these changes, a word and day at a
-    time, and only stretches in which a word rises are spread over their minutes.
+    time, and only stretches in which a word rises are spread over their minutes. Words that rise over the
+    same stretch compete in all of its minutes, so no more than the `top` best of them are spread.
     """
     day_of = lambda minutes: F.floor((F.col("minute_ms") + minutes * MINUTE_MS) / DAY_MS)
     days = counts.select(
@@ -41,17 +42,19 @@ def rising_words(counts: DataFrame, span: int = 10, top: int = 10) -> DataFrame:
     changes = F.array(change(1, 1, 0), change(span + 1, -1, 1), change(2 * span + 1, 0, -1))
     in_order = Window.partitionBy("topic", "word", "day").orderBy("since")
     # Of changes at the same minute only the last lasts, and its sums include the others.
-    used = days.select("topic", "word", "day", F.inline(changes)).select(
+    rising = days.select("topic", "word", "day", F.inline(changes)).select(
         "topic", "word", "since", F.sum("recent").over(in_order).alias("recent"), F.sum("before").over(in_order).alias("before"),
         F.least(F.lead("since").over(in_order), (F.col("day") + 1) * DAY_MS).alias("until"),
-    ).where("recent > before and until > since").select(
-        "topic", "word", "recent", "before", F.explode(F.sequence("since", F.col("until") - MINUTE_MS, F.lit(MINUTE_MS).cast("bigint"))).alias("minute_ms")
-    )
+    ).where("recent > before and until > since")
     rise = F.col("recent") - F.col("before")
-    best_first = Window.partitionBy("topic", "minute_ms").orderBy((rise * rise / (F.col("recent") + F.col("before"))).desc(), "word")
-    return used.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= top).select(
-        "topic", "minute_ms", "rank", "word", "recent", "before"
-    )
+
+    def best(words: DataFrame, *times: str) -> DataFrame:
+        best_first = Window.partitionBy("topic", *times).orderBy((rise * rise / (F.col("recent") + F.col("before"))).desc(), "word")
+        return words.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= top)
+
+    minutes = F.sequence("since", F.col("until") - MINUTE_MS, F.lit(MINUTE_MS).cast("bigint"))
+    spread = best(rising, "since", "until").select("topic", "word", "recent", "before", F.explode(minutes).alias("minute_ms"))
+    return best(spread, "minute_ms").select("topic", "minute_ms", "rank", "word", "recent", "before")
 
 
 @dataclass
